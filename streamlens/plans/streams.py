@@ -1 +1,168 @@
-"""Streaming jobs over landed message tables (filled in below)."""
+"""Stream jobs replayed over a landed message table.
+
+Each function runs the streaming job of ``streamlens.streaming.jobs`` over the
+``raw_messages`` table with an ``availableNow`` trigger, into a fresh run
+folder under the checkpoint root, and returns what its sink holds afterwards.
+For window counts that includes the windows still open in the checkpointed
+state, i.e. the result once every window has closed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamlens.plans.batch import EXCLUDED, SEARCH_TERMS, TRACKED, profile_model
+from streamlens.session import prepare, run_dir
+from streamlens.sinks.documents import DocumentIndex
+from streamlens.sinks.keyed import KeyedTable
+from streamlens.sinks.topics import TopicSink
+from streamlens.sources.tables import read_table, table_path
+from streamlens.streaming import jobs
+from streamlens.streaming.sources import landed_message_stream
+from streamlens.streaming.windows import open_windows, read_emitted
+
+REPLAY = {"availableNow": True}
+ROUNDTRIP_TOPICS = ("status_stream", "status_backfill")
+COPY_TOPIC = "status_copy"
+RELAY_TERMS = ("a",)
+RELAY_TOPIC = "tracked_statuses"
+
+
+def landed_glob(tables_dir: str, name: str) -> str:
+    """A glob naming exactly the table's file(s), usable as a file-stream source."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    prepare(spark)
+    return landed_message_stream(spark, landed_glob(tables_dir, "raw_messages"), max_files_per_trigger)
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def _window_result(spark: SparkSession, out_dir: str, checkpoint: str, by: Sequence[str],
+                   schema: str) -> DataFrame:
+    emitted = read_emitted(spark, out_dir, schema)
+    return emitted.unionByName(open_windows(spark, checkpoint, by).select(*emitted.columns))
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts table after ingesting the whole stream (rejects quarantined beside it)."""
+    root = run_dir(spark, "ingest")
+    _await(jobs.start_ingest(message_stream(spark, tables_dir), f"{root}/posts", f"{root}/rejects",
+                             f"{root}/checkpoint", REPLAY))
+    return spark.read.option("basePath", f"{root}/posts").parquet(f"{root}/posts/batch_id=*").drop("batch_id")
+
+
+def stream_ingest_fanout(spark: SparkSession, tables_dir: str, placeholder: bool = False) -> DataFrame:
+    """Document index after routing the stream to keyed table, index and quarantine."""
+    root = run_dir(spark, "fanout")
+    table = KeyedTable(spark, f"{root}/keyed")
+    table.create_if_absent(initial=read_table(spark, tables_dir, "cell_store"))
+    index = DocumentIndex(spark, f"{root}/index")
+    _await(jobs.start_fanout(message_stream(spark, tables_dir), table, index, f"{root}/rejects",
+                             f"{root}/checkpoint", REPLAY, placeholder=placeholder, show_rows=0))
+    return index.read()
+
+
+def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document index read back after appending every batch's documents."""
+    root = run_dir(spark, "documents")
+    index = DocumentIndex(spark, f"{root}/index")
+    _await(jobs.start_document_sink(message_stream(spark, tables_dir), index, f"{root}/checkpoint", REPLAY))
+    return index.read()
+
+
+def keyed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed table state after upserting the stream's post cells over the existing cells."""
+    root = run_dir(spark, "keyed")
+    table = KeyedTable(spark, f"{root}/keyed")
+    table.create_if_absent(initial=read_table(spark, tables_dir, "cell_store"))
+    index = DocumentIndex(spark, f"{root}/index")
+    _await(jobs.start_fanout(message_stream(spark, tables_dir), table, index, f"{root}/rejects",
+                             f"{root}/checkpoint", REPLAY, show_rows=0))
+    return table.current()
+
+
+def detect_and_index(spark: SparkSession, tables_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """Indexed documents of statuses tracking ``terms`` with their detected language."""
+    root = run_dir(spark, "detect")
+    index = DocumentIndex(spark, f"{root}/index")
+    _await(jobs.start_detect_and_index(message_stream(spark, tables_dir), profile_model(spark, tables_dir),
+                                       index, f"{root}/checkpoint", terms, REPLAY, show_rows=0))
+    docs = index.read()
+    return docs.select("doc_id", "json",
+                       F.get_json_object("json", "$.language").alias("language"))
+
+
+def stream_hashtag_trends(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Hourly co-hashtag counts of the stream, late occurrences dropped."""
+    root = run_dir(spark, "trends")
+    _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), f"{root}/windows", f"{root}/late",
+                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+    return _window_result(spark, f"{root}/windows", f"{root}/checkpoint/windows", ["tag"],
+                          "window_start timestamp, window_end timestamp, tag string, n bigint")
+
+
+def late_occurrences(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Tracked-post hashtag occurrences that arrived too late to be counted."""
+    root = run_dir(spark, "late")
+    _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), f"{root}/windows", f"{root}/late",
+                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+    return spark.read.parquet(f"{root}/late")
+
+
+def stream_post_histogram(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Posts per creation hour and language on the stream, late posts dropped."""
+    root = run_dir(spark, "histogram")
+    _await(jobs.start_post_histogram(message_stream(spark, tables_dir), f"{root}/windows",
+                                     f"{root}/checkpoint", lateness=lateness, trigger=REPLAY))
+    return _window_result(spark, f"{root}/windows", f"{root}/checkpoint", ["language"],
+                          "window_start timestamp, window_end timestamp, language string, n bigint")
+
+
+def android_hashtag_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other hashtags on #android posts per five-second arrival batch."""
+    root = run_dir(spark, "batches")
+    _await(jobs.start_arrival_batches(message_stream(spark, tables_dir), f"{root}/batches",
+                                      f"{root}/checkpoint", TRACKED, EXCLUDED, trigger=REPLAY, show_rows=0))
+    emitted = read_emitted(spark, f"{root}/batches", "batch_start timestamp, tag string, n bigint")
+    still_open = open_windows(spark, f"{root}/checkpoint", ["tag"]).select(
+        F.col("window_start").alias("batch_start"), "tag", "n")
+    return emitted.unionByName(still_open)
+
+
+def dedupe_statuses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First arrival and copies per status id, from the stream's checkpointed state."""
+    root = run_dir(spark, "dedupe")
+    _await(jobs.start_status_dedupe(message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", REPLAY))
+    out = spark.read.option("basePath", f"{root}/out").parquet(f"{root}/out/batch_id=*")
+    return (out.groupBy("status_id")
+            .agg(F.max_by(F.struct("topic", "partition_id", "msg_offset", "received_at", "n_copies"),
+                          F.col("batch_id")).alias("s"))
+            .select("status_id", "s.*"))
+
+
+def message_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the copy topic after republishing every subscribed message."""
+    root = run_dir(spark, "roundtrip")
+    sink = TopicSink(COPY_TOPIC, path=f"{root}/topic")
+    _await(jobs.start_roundtrip(message_stream(spark, tables_dir), ROUNDTRIP_TOPICS, sink,
+                                f"{root}/checkpoint", REPLAY))
+    return sink.read(spark)
+
+
+def relay_tracked_messages(spark: SparkSession, tables_dir: str, terms: Sequence[str] = RELAY_TERMS) -> DataFrame:
+    """Values relayed to the outgoing topic for statuses matching ``terms``."""
+    root = run_dir(spark, "relay")
+    sink = TopicSink(RELAY_TOPIC, path=f"{root}/topic")
+    _await(jobs.start_relay(message_stream(spark, tables_dir, max_files_per_trigger=1), terms, sink,
+                            f"{root}/checkpoint", REPLAY))
+    return sink.read(spark).select("value")
