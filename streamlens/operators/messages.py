@@ -20,6 +20,23 @@ from streamlens.functions.messages import (
 from streamlens.schemas import MESSAGE_COORDINATES, POST_COLUMNS
 
 
+def spread_by_coordinates(raw: DataFrame) -> DataFrame:
+    """Hash-partition a batch input on the coordinates when it has few splits.
+
+    Decoding normally runs in the scan tasks, before the de-duplicating
+    shuffle. An input with fewer splits than the cluster has task slots would
+    leave most slots idle, so it is partitioned on the coordinates first; the
+    later de-duplication reuses that partitioning and adds no exchange.
+    """
+    if raw.isStreaming:
+        return raw
+    slots = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= slots:
+        return raw
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(max(n, slots), *MESSAGE_COORDINATES)
+
+
 def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool = True) -> DataFrame:
     """One row per message with its kind and decoded status fields.
 
@@ -29,6 +46,8 @@ def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool
     On a stream, apply a watermark before calling so de-duplication state is
     bounded.
     """
+    if dedupe:
+        raw = spread_by_coordinates(raw)
     status = decode_status(F.col("value")).alias("status")
     decoded = raw.select(*MESSAGE_COORDINATES, "received_at", "value", status)
     cols = status_columns(F.col("value"), F.col("status"))

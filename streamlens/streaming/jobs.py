@@ -121,7 +121,7 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            labels = language.detect(batch, weights, MESSAGE_COORDINATES, weighted=True, broadcast_checked=False)
+            labels = language.detect(batch, weights, MESSAGE_COORDINATES, weighted=True)
             labelled = batch.join(labels, MESSAGE_COORDINATES)
             docs = documents.latest_documents(labelled)
             if show_rows:
