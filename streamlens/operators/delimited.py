@@ -106,12 +106,14 @@ def height_summary(lines: DataFrame) -> DataFrame:
 
 def summary_lines(summary: DataFrame) -> DataFrame:
     """The three summary values as labelled text lines: total, count, average."""
+    def labelled(i: int, label: str, col: str):
+        text = F.concat(F.lit(label), F.coalesce(F.col(col).cast("string"), F.lit("")))
+        return F.struct(F.lit(i).alias("position"), text.alias("line")).cast("struct<position:int,line:string>")
+
     s = summary.select(F.explode(F.array(
-        F.struct(F.lit(1).alias("i"), F.concat(F.lit("total: "), F.col("total_height").cast("string")).alias("line")),
-        F.struct(F.lit(2), F.concat(F.lit("count: "), F.col("n_positive").cast("string"))),
-        F.struct(F.lit(3), F.concat(F.lit("average: "), F.col("mean_height").cast("string"))),
-    )).alias("x"))
-    return s.select(F.col("x.i").alias("position"), F.coalesce(F.col("x.line"), F.lit("")).alias("line"))
+        labelled(1, "total: ", "total_height"), labelled(2, "count: ", "n_positive"),
+        labelled(3, "average: ", "mean_height"))).alias("x"))
+    return s.select("x.position", "x.line")
 
 
 def heights_by_species(lines: DataFrame) -> DataFrame:

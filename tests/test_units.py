@@ -201,3 +201,30 @@ def test_training_and_export_round_trip(spark):
         for g in _grams_python(text):
             want[(lang, g)] = want.get((lang, g), 0) + 1
     assert {(r.lang, r.gram): r.freq for r in model.collect()} == want
+
+
+def test_pageview_report_listings_and_files(spark, tables_dir, tmp_path):
+    from streamlens.plans import batch, reports
+    out = str(tmp_path / "report")
+    rep = reports.pageview_report(spark, tables_dir, out_dir=out)
+    totals = {r.project: r.views for r in batch.pageview_totals(spark, tables_dir).collect()}
+    for name in reports.LISTINGS[:3]:
+        part = rep.filter(F.col("listing") == name).collect()
+        assert {r.project: r.views for r in part} == totals
+        assert all(r.line == f"{r.project} -> {r.views}" for r in part)
+    by_key = [r.project for r in rep.filter("listing = 'by_key'").orderBy("position").collect()]
+    assert by_key == sorted(totals, key=lambda p: p.encode("utf-8"))
+    top = [r.project for r in rep.filter("listing = 'top10'").orderBy("position").collect()]
+    assert top == sorted(totals, key=lambda p: (-totals[p], p.encode("utf-8")))[:10]
+    written = spark.read.text(f"{out}/listing=top10").collect()
+    assert len(written) == len(top)
+    assert spark.read.parquet(f"{out}/rejects").count() == batch.pagecount_rejects(spark, tables_dir).count()
+
+
+def test_tree_summary_lines(spark, tables_dir, tmp_path):
+    from streamlens.plans import reports
+    out = str(tmp_path / "trees")
+    s = reports.tree_height_summary(spark, tables_dir, out_dir=out).first()
+    lines = [r.value for r in spark.read.text(f"{out}/summary").collect()]
+    assert sorted(lines) == sorted([f"total: {s.total_height}", f"count: {s.n_positive}",
+                                    f"average: {s.mean_height}"])
