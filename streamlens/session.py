@@ -29,14 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     reachable by every executor. Only when the session leaves it unset (local
     runs and tests) is a private temporary folder created and registered.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="streamlens-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or tempfile.mkdtemp(prefix="streamlens-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
