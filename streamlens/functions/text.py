@@ -70,7 +70,9 @@ def char_grams(text: Column, max_chars: int = 280) -> Column:
     """Character 1- to 3-grams of the letter runs in the first ``max_chars`` code points.
 
     Each run is padded with one space per side; every substring of length 1-3
-    of a padded run is a gram, except a lone space. Repeats are kept.
+    of a padded run is a gram, except a lone space. Repeats are kept. Lengths
+    and substrings count code points, so letters outside the basic plane are
+    one character.
     """
     words = F.regexp_extract_all(F.substring(F.coalesce(text, F.lit("")), 1, max_chars),
                                  F.lit(WORD_PATTERN), 0)

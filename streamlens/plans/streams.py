@@ -85,9 +85,7 @@ def keyed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "keyed")
     table = KeyedTable(spark, f"{root}/keyed")
     table.create_if_absent(initial=read_table(spark, tables_dir, "cell_store"))
-    index = DocumentIndex(spark, f"{root}/index")
-    _await(jobs.start_fanout(message_stream(spark, tables_dir), table, index, f"{root}/rejects",
-                             f"{root}/checkpoint", REPLAY, show_rows=0))
+    _await(jobs.start_cell_upsert(message_stream(spark, tables_dir), table, f"{root}/checkpoint", REPLAY))
     return table.current()
 
 

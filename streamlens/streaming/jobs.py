@@ -87,6 +87,19 @@ def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rej
             .foreachBatch(write).trigger(**trigger).start())
 
 
+def start_cell_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
+                      redelivery_window: str = "10 minutes") -> StreamingQuery:
+    """Upsert the cells of each batch's posts into the keyed table (one write per batch)."""
+    table.create_if_absent()
+    msgs = unique_stream_messages(stream, redelivery_window)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(documents.post_cells(messages.posts(batch), collapse=False), batch_id)
+
+    return (msgs.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(**trigger).start())
+
+
 def start_document_sink(stream: DataFrame, index: DocumentIndex, checkpoint: str,
                         trigger: dict = DEFAULT_TRIGGER, redelivery_window: str = "10 minutes") -> StreamingQuery:
     """Append the documents of each batch's posts to the index."""

@@ -185,7 +185,7 @@ def test_training_and_export_round_trip(spark):
     prepare(spark)
     # Made-up labelled texts in three scripts.
     rows = [("Ünïcode wörds and more", "de"), ("Слова и ещё слова", "ru"), ("plain english text here", "en"),
-            ("ab", "und"), ("日本語のテキスト", "ja")]
+            ("ab", "und"), ("日本語のテキスト", "ja"), ("𝒜𝒝 x\u0000y ǅz", "en"), ("", "en"), ("12 34", "de")]
     df = spark.createDataFrame(rows, "text string, language string")
     model = language.train_profiles(df)
     exported = language.export_profiles(model)
