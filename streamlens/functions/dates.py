@@ -11,7 +11,7 @@ STATUS_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 # How documents and cells write a time: UTC, to the second, no zone suffix.
 DOCUMENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
 
-# The pattern of the original cell writer, with minutes in the month slot.
+# The pattern of the legacy cell writer, with minutes in the month slot.
 LEGACY_CELL_TIME_PATTERN = "yyyy-mm-dd'T'HH:mm:ss"
 
 

@@ -64,7 +64,7 @@ def message_kind(value: Column, has_limit: Column, reason: Column,
 
     ``control="member"`` (default) makes a message a control notice when its
     JSON object has a non-null top-level ``limit``. ``control="substring"``
-    reproduces the original test: the raw text contains ``limit`` anywhere,
+    reproduces the legacy test: the raw text contains ``limit`` anywhere,
     which also catches posts mentioning "unlimited".
     """
     if control == CONTROL_SUBSTRING:

@@ -12,7 +12,7 @@ from streamlens.schemas import CELL_COORDINATES
 PERSONAL_FAMILY = "personal_details"
 POST_FAMILY = "prof_details"
 
-# The fixed record the original ingest wrote for each control notice.
+# The fixed record the legacy ingest wrote for each control notice.
 PLACEHOLDER_POST = {"user": "BigDataTechnologies", "text": "BDT",
                     "createdAt": "2018-10-22T03:20:20", "language": "en"}
 
@@ -67,7 +67,7 @@ def post_cells(posts_df: DataFrame, created_pattern: str = DOCUMENT_TIME_PATTERN
                collapse: bool = True) -> DataFrame:
     """Four cells per post under its content key: name, text, createdAt, language.
 
-    ``created_pattern`` formats the createdAt cell (the original writer's
+    ``created_pattern`` formats the createdAt cell (the legacy writer's
     pattern put minutes in the month slot). With ``collapse`` the cells of posts
     sharing a row key are merged, the latest post winning; ``version_ts`` is the
     received_at of the post that supplied the cell.

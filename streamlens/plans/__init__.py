@@ -2,5 +2,5 @@
 
 Each function takes the session and the folder holding the tables and returns
 a DataFrame; nothing is collected. Defaults are the tracked terms, file
-patterns and widths the original jobs hard-coded.
+patterns and widths of the standard reports.
 """

@@ -71,7 +71,7 @@ def route_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_messages_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kind of every message under the original test: 'limit' anywhere is a control."""
+    """Kind of every message under the legacy test: 'limit' anywhere is a control."""
     return messages.route(decoded(spark, tables_dir, CONTROL_SUBSTRING))
 
 

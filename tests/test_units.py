@@ -110,6 +110,7 @@ def test_measure_lines(spark):
 
 
 def test_page_lines_and_orders(spark):
+    # Made-up page-count lines, with short rows and bad numbers.
     prepare(spark)
     lines = ["en Main_Page 10 1000", "fr Accueil 7 700", "en Spark 5 500", "De Start 7 70", "de Start 2 20",
              "Zu Ikhasi 1 10", "en x 1.5e3 1", "en y", "", "en  3 3", "en z +4 1", "en w  7 1"]
