@@ -40,8 +40,7 @@ def tables_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    path = os.path.join(os.path.dirname(os.path.abspath(data_root.rstrip("/"))), "odd")
-    path = os.path.join(data_root, "..", "odd") if not os.path.isdir(path) else path
+    path = os.path.join(data_root, "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables beside the scale folders")
     return path
