@@ -94,7 +94,11 @@ def start_cell_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, tri
     msgs = unique_stream_messages(stream, redelivery_window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(documents.post_cells(messages.posts(batch), collapse=False), batch_id)
+        cells = documents.post_cells(messages.posts(batch), collapse=False).persist()
+        try:
+            table.upsert(cells, batch_id)
+        finally:
+            cells.unpersist()
 
     return (msgs.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**trigger).start())
