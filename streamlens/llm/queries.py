@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import decontaminate, quality_rules, source_mix, token_files
+from streamlens.llm import decontaminate, jaccard_join, quality_rules, source_mix, token_files
 from streamlens.session import prepare, run_dir
 
 
@@ -46,3 +46,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     judged = quality_rules.apply_quality_rules(docs, _table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
