@@ -8,35 +8,45 @@ from pyspark.sql import functions as F
 from streamlens.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_passes: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
-    Each pass lets every vertex take the smallest label among itself and its
-    neighbours, then jumps each label to its own label (pointer jumping), so
-    long chains converge in few passes. Labels are checkpointed to the shared
-    checkpoint folder every pass to keep lineage short. Returns (node, cluster).
+    Each pass replaces the edges by edges between labels: every vertex points to the
+    smallest vertex it knows, and only edges whose ends still point to different vertices
+    go on. Hubs shrink with every pass, and the loop ends when no such edge is left.
+    Labels are checkpointed to the shared checkpoint folder to keep lineage short.
+    Returns (node, cluster); vertices that only have edges to themselves are left out.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .select(F.col("a").alias("node"), "label").checkpoint()
-    for _ in range(max_passes):
-        nbr = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
-               .groupBy("a").agg(F.min("nl").alias("nl")))
-        hooked = (labels.join(nbr.withColumnRenamed("a", "node"), "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (hooked.alias("h")
-                  .join(hooked.select(F.col("node").alias("pn"), F.col("label").alias("pl")),
-                        F.col("h.label") == F.col("pn"), "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("cluster"))
+    checkpoint_root(edges.sparkSession)
+    open_edges = _between_labels(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
+    nodes = open_edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = nodes.withColumn("cluster", F.col("node")).checkpoint()
+    while not open_edges.isEmpty():
+        # Every vertex with a smaller neighbour hooks onto the smallest one: no cycles can arise.
+        hooks = open_edges.groupBy(F.col("b").alias("cluster")).agg(F.min("a").alias("to")).checkpoint()
+        hooks = _followed(hooks)
+        labels = _relabelled(labels, "cluster", hooks).checkpoint()
+        open_edges = _between_labels(_relabelled(_relabelled(open_edges, "a", hooks), "b", hooks)).checkpoint()
+    return labels
+
+
+def _between_labels(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different vertices, smaller vertex first."""
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _relabelled(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
+    """Replace the vertices of ``column`` by those they hook onto."""
+    ends = hooks.select(F.col("cluster").alias("_from"), F.col("to").alias("_to"))
+    joined = rows.join(ends, F.col(column) == F.col("_from"), "left")
+    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+
+
+def _followed(hooks: DataFrame) -> DataFrame:
+    """Follow each chain of hooks to its end, doubling the steps in every pass."""
+    while True:
+        onward = hooks.select(F.col("cluster").alias("_at"), F.col("to").alias("_next"))
+        joined = hooks.join(onward, F.col("to") == F.col("_at"), "left")
+        if joined.where("_next is not null").isEmpty():
+            return hooks
+        hooks = joined.select("cluster", F.coalesce("_next", "to").alias("to")).checkpoint()
