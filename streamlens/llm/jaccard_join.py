@@ -25,8 +25,9 @@ from streamlens.operators.graph import connected_components
 WIDTH = 5
 #: Least similarity in percent.
 PERCENT = 80
-#: Coordinates of a point.
+#: A point counts the shingles in this many groups, under several groupings.
 COUNTS = 64
+GROUPINGS = 2
 LEAF = 32
 #: Members of a block that one task compares with as many others.
 TILE = 2048
@@ -77,15 +78,23 @@ class Blocks:
 
 
 def point(found: np.ndarray) -> bytes:
-    """Shingles in each of ``COUNTS`` groups, one byte each or four where that isn't enough."""
-    counts = np.bincount((found % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS)
+    """Group counts under each grouping, one byte each or four where that isn't enough."""
+    groups = [(found >> np.uint64(16 * i)) % np.uint64(COUNTS) + np.uint64(COUNTS * i) for i in range(GROUPINGS)]
+    counts = np.bincount(np.concatenate(groups).astype(np.int64), minlength=COUNTS * GROUPINGS)
     return counts.astype(np.uint8 if counts.max(initial=0) < 256 else "<u4").tobytes()
 
 
 def points(values: list[bytes]) -> np.ndarray:
-    if all(len(v) == COUNTS for v in values):
-        return np.frombuffer(b"".join(values), np.uint8).reshape(-1, COUNTS)
-    return np.array([np.frombuffer(v, np.uint8 if len(v) == COUNTS else "<u4") for v in values], np.uint32)
+    size = COUNTS * GROUPINGS
+    if all(len(v) == size for v in values):
+        return np.frombuffer(b"".join(values), np.uint8).reshape(-1, size)
+    return np.array([np.frombuffer(v, np.uint8 if len(v) == size else "<u4") for v in values], np.uint32)
+
+
+def summed_minima(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Bound of the overlap of two sets: the lowest sum of coordinate minima of any grouping."""
+    minima = np.minimum(one, two)
+    return minima.reshape(*minima.shape[:-1], GROUPINGS, COUNTS).sum(axis=-1).min(axis=-1)
 
 
 class CountTree:
@@ -110,13 +119,13 @@ class CountTree:
         """Pairs (query, point) with different labels whose summed minima allow the similarity."""
         queries, found = [], []
         for leaf, top, least, only in zip(self.leaves, self.tops, self.least, self.only, strict=True):
-            alive = may_be_similar(np.minimum(counts, top).sum(axis=1), sizes, least, self.percent)
+            alive = may_be_similar(summed_minima(counts, top), sizes, least, self.percent)
             if only is not None:
                 alive &= labels != only
             rows = np.flatnonzero(alive)
             if not len(rows):
                 continue
-            minima = np.minimum(counts[rows, None], self.counts[leaf]).sum(axis=2)
+            minima = summed_minima(counts[rows, None], self.counts[leaf])
             alive = may_be_similar(minima, sizes[rows, None], self.sizes[leaf], self.percent) & (labels[rows, None] != self.labels[leaf])
             q, p = np.nonzero(alive)
             queries.append(rows[q])
@@ -213,8 +222,7 @@ def _surviving(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (points(batch.column(c).to_pylist()) for c in ("point", "other_point"))
-            minima = np.minimum(one, two).sum(axis=1)
-            alive = may_be_similar(minima, batch.column("n_shingles").to_numpy(), batch.column("other_n_shingles").to_numpy(), percent)
+            alive = may_be_similar(summed_minima(one, two), batch.column("n_shingles").to_numpy(), batch.column("other_n_shingles").to_numpy(), percent)
             yield batch.select(["set_id", "other"]).filter(pa.array(alive))
 
     return _with_both(pairs, shapes).mapInArrow(bounded, "set_id bigint, other bigint")
