@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import decontaminate, jaccard_join, quality_rules, source_mix, token_files
+from streamlens.llm import decontaminate, jaccard_join, quality_rules, repeated_text, source_mix, token_files
 from streamlens.session import prepare, run_dir
 
 
@@ -51,3 +51,16 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their three-word shingles."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    found = repeated_text.without_spans(repeated_text.repeated_spans(_table(spark, tables_dir, "documents")))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.octet_length("data").cast("bigint").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
