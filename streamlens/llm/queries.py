@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import decontaminate, jaccard_join, quality_rules, repeated_text, source_mix, token_files
+from streamlens.llm import decontaminate, jaccard_join, language_id, license_scan, quality_rules, repeated_text, source_mix, token_edits, token_files
 from streamlens.session import prepare, run_dir
 
 
@@ -64,3 +64,27 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every page from its text, markup and address."""
+    return language_id.identify_languages(_table(spark, tables_dir, "pages"), _table(spark, tables_dir, "documents"))
+
+
+def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence text or notice in the documents, one row each."""
+    found = license_scan.find_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.inline("licenses"))
+
+
+#: Personal data that is masked before training.
+PERSONAL = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "phone": r"\+\d{1,3} ?\(\d{2,4}\) ?\d{3}-\d{4}",
+}
+
+
+def token_counts_after_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document before and after personal data is masked."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_edits.recount(docs, token_edits.masks(PERSONAL), tokenizer_file("word_bpe_49k.json")).drop("text")
