@@ -14,6 +14,8 @@ smaller id. Such strings are brought together without shuffling every position:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,14 @@ ANCHOR = 24
 CHUNK = 1_000_000
 #: Bytes of input text for each task that compares anchors or windows.
 TASK_BYTES = 24_000_000
+#: Parts of such a task in which windows are sorted, one after the other.
+WINDOW_PARTS = 12
 _KEY = np.uint64((1 << 40) - 1)
 
 
-def _words(data: bytes, kind: str = "<u8") -> np.ndarray:
-    """The eight bytes from every position on, as a number."""
-    return np.ndarray(max(0, len(data) - 7), kind, data, 0, (1,)).astype(np.uint64)
+def _words(data: bytes, kind: str) -> np.ndarray:
+    """A view of the eight bytes from every position on, as numbers."""
+    return np.ndarray(max(0, len(data) - 7), kind, data, 0, (1,))
 
 
 def anchors(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,7 +51,7 @@ def anchors(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nda
     """
     parts = []
     for at in range(0, len(data) - min_bytes + 1, CHUNK):
-        words = _words(data[at : at + CHUNK + min_bytes - 1])
+        words = _words(data[at : at + CHUNK + min_bytes - 1], "<u8").astype(np.uint64)
         n = len(words) - 16
         hashes = mixed(words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[8 : n + 8] * np.uint64(0xC2B2AE3D27D4EB4F) + words[16:] * np.uint64(0x165667B19E3779F9))
         # The place in the low bits makes the leftmost of equal hashes the least.
@@ -69,7 +73,7 @@ def earlier_matches(data: bytes, starts: np.ndarray, docs: np.ndarray, min_bytes
     """Whether the ``min_bytes`` from each start on also start in a document with a smaller id."""
     words = _words(data, ">u8")
     offsets = [*range(0, min_bytes - 7, 8), *([min_bytes - 8] if min_bytes % 8 else [])]
-    keys = [words[starts + offset] for offset in offsets]
+    keys = [words[starts + offset].astype(np.uint64) for offset in offsets]
     order = np.lexsort(keys[::-1])
     new = np.zeros(len(order), bool)
     new[:1] = True
@@ -130,16 +134,18 @@ def repeated_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     buckets = max(1, -(-size // TASK_BYTES))
 
     known = rows.where("doc_id is not null")
-    met = known.mapInArrow(_anchor_rows(min_bytes, buckets), _PACKED).repartition(buckets, "bucket").mapInArrow(_shared_anchors, "id bigint, keys binary")
-    shared = met.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("keys").alias("keys"))
-    windows = known.join(shared, "doc_id").mapInArrow(_window_rows(min_bytes, buckets), _PACKED)
-    spans = windows.repartition(buckets, "bucket").mapInArrow(_matched_windows(min_bytes), "id bigint, spans binary")
+    met = known.mapInArrow(_anchor_rows(min_bytes, buckets), _PACKED).repartition(buckets, "bucket").mapInArrow(_shared_anchors, "id bigint, key bigint")
+    shared = met.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("key").alias("keys"))
+    windows = known.join(shared, "doc_id").mapInArrow(_window_rows(min_bytes, WINDOW_PARTS * buckets), _PACKED)
+    spans = windows.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_matched_windows(min_bytes), "id bigint, span bigint")
 
     digests = known.where(F.octet_length("data") >= min_bytes).select("doc_id", F.md5("data").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    copies = digests.join(firsts, "digest").where("first < doc_id").select(F.col("doc_id").alias("id"), F.lit(None).cast("binary").alias("spans"))
-    found = spans.union(copies).groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("spans").alias("spans"), F.bool_or(F.isnull("spans")).alias("copy"))
-    return rows.join(found, "doc_id", "left").mapInArrow(_merged, "doc_id bigint, data binary, removed array<struct<start:int,end:int>>")
+    copies = digests.join(firsts, "digest").where("first < doc_id").select(F.col("doc_id").alias("id"), F.lit(None).cast("bigint").alias("span"))
+    found = spans.union(copies).groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("span").alias("spans"), F.bool_or(F.isnull("span")).alias("copy"))
+    result = "doc_id bigint, data binary, removed array<struct<start:int,end:int>>"
+    nameless = rows.where("doc_id is null").withColumn("removed", F.expr(f"cast(array() as {result.split()[-1]})"))
+    return known.join(found, "doc_id", "left").mapInArrow(_merged, result).union(nameless)
 
 
 def _anchor_rows(min_bytes: int, buckets: int):
@@ -187,42 +193,36 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     ids, keys = ids[first], keys[first]
     same_key = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
     shared = same_key[1:] | same_key[:-1]
-    ids, keys = ids[shared], keys[shared]
-    order = np.argsort(ids, kind="stable")
-    ids, keys = ids[order], keys[order].view(np.uint8).reshape(-1, 8)[:, :5]
-    yield from _grouped(ids, lambda a, b: keys[a:b].tobytes(), "id keys")
+    yield from _sliced("id key", ids[shared], keys[shared].view(np.int64))
 
 
-def _grouped(ids: np.ndarray, made, names: str) -> Iterator[pa.RecordBatch]:
-    """One row per id of the ascending ``ids``, with what ``made(start, end)`` gives for its range."""
-    starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(ids))
-    for at in range(0, len(starts), 10_000):
-        some = slice(at, at + 10_000)
-        values = [made(a, b) for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
-        yield _batch(names, (ids[starts[some]], pa.int64()), (values, pa.binary()))
+def _sliced(names: str, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(columns[0]), 100_000):
+        yield _batch(names, *((column[at : at + 100_000], pa.int64()) for column in columns))
 
 
 def _window_rows(min_bytes: int, buckets: int):
-    """Text under the windows of shared anchors, packed by the bucket of the anchor."""
+    """Text under the windows of shared anchors, packed by the bucket of the anchor, equal pieces once."""
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                yield from packed(batch.slice(at, 1000))
+            for at in range(0, batch.num_rows, 4000):
+                yield from packed(batch.slice(at, 4000))
 
     def packed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts, ids, columns = [], batch.column("doc_id").to_numpy(), []
-        for row, (text, keys) in enumerate(zip(texts_as_bytes(batch.column("data")), batch.column("keys").to_pylist(), strict=True)):
+        for row, (text, keys) in enumerate(zip(texts_as_bytes(batch.column("data")), batch.column("keys"), strict=True)):
             hashes, first, end = anchors(text, min_bytes)
-            shared = np.isin(hashes & _KEY, _key_values(np.frombuffer(b"".join(keys), np.uint8)))
+            shared = np.isin(hashes & _KEY, keys.values.to_numpy().view(np.uint64))
             columns.append((np.full(int(shared.sum()), row), hashes[shared], first[shared], end[shared]))
             texts.append(text)
         row, hashes, first, end = (np.concatenate(column) for column in zip(*columns, strict=True))
         for bucket, own in _by_bucket(_bucket_of(hashes, buckets)):
             pieces = [texts[r][a : b + min_bytes - 1] for r, a, b in zip(row[own].tolist(), first[own].tolist(), end[own].tolist(), strict=True)]
-            text = np.frombuffer(b"".join(pieces), np.uint8)
-            data = _pack(ids[row[own]], first[own].astype("<u4"), (end[own] - first[own]).astype("u1"), text)
+            texts_of: dict[bytes, int] = {}
+            number = np.array([texts_of.setdefault(piece, len(texts_of)) for piece in pieces], "<u4")
+            lengths = np.array(list(map(len, texts_of)), "<u2")
+            data = _pack(ids[row[own]], first[own].astype("<u4"), number, lengths, np.frombuffer(b"".join(texts_of), np.uint8))
             yield _batch("bucket data", ([bucket], pa.int32()), ([data], pa.binary()))
 
     return window_rows
@@ -232,24 +232,44 @@ def _matched_windows(min_bytes: int):
     """Byte spans of each document that an earlier document has too."""
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_unpack(data.as_py(), "<i8", "<u4", "u1", "u1") for batch in batches for data in batch.column("data")]
-        if not parts:
-            return
-        ids, first, counts, text = (np.concatenate(column) for column in zip(*parts, strict=True))
-        del parts
-        counts = counts.astype(np.int64)
+        rows = ((bucket, data.as_py()) for batch in batches for bucket, data in zip(batch.column("bucket").to_pylist(), batch.column("data"), strict=True))
+        for _, own in groupby(rows, itemgetter(0)):
+            yield from spans_of(data for _, data in own)
+
+    def spans_of(packed: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {}
+        parts = []
+        for data in packed:
+            ids, first, number, lengths, text = _unpack(data, "<i8", "<u4", "<u4", "<u2", "u1")
+            ends, joined = np.cumsum(lengths, dtype=np.int64).tolist(), text.tobytes()
+            known = [numbers.setdefault(joined[a:b], len(numbers)) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            parts.append((ids, first.astype(np.int64), np.array(known, np.uint32)[number]))
+        ids, first, number = (np.concatenate(column) for column in zip(*parts, strict=True))
+        lengths = np.array(list(map(len, numbers)), np.int64)
+        earliest = np.full(len(lengths), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, number, ids)
+
+        # Within the first owner of a piece, each window is looked up in the pieces of other documents.
+        counts = lengths - min_bytes + 1
         piece = np.repeat(np.arange(len(counts)), counts)
         inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        offsets = np.concatenate([[0], np.cumsum(counts + min_bytes - 1)[:-1]])
-        found = earlier_matches(text.tobytes(), offsets[piece] + inside, ids[piece], min_bytes)
-        docs, starts = ids[piece[found]], first[piece[found]].astype(np.int64) + inside[found]
-        order = np.lexsort((starts, docs))
-        docs, starts = docs[order], starts[order]
-        opens = np.concatenate([[True], (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + min_bytes)]) if len(docs) else np.zeros(0, bool)
-        at = np.flatnonzero(opens)
-        ends = starts[np.append(at[1:], len(starts)) - 1] + min_bytes if len(at) else at
-        spans = np.stack([starts[at], ends], axis=1).astype("<u4") if len(at) else np.zeros((0, 2), "<u4")
-        yield from _grouped(docs[at], lambda a, b: spans[a:b].tobytes(), "id spans")
+        found = earlier_matches(b"".join(numbers), (np.cumsum(lengths) - lengths)[piece] + inside, earliest[piece], min_bytes)
+        piece, inside = piece[found], inside[found]
+        opens = np.concatenate([[True], (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1)])[: len(piece)]
+        runs, closes = np.flatnonzero(opens), np.flatnonzero(np.append(opens[1:], True)[: len(piece)])
+        run_piece, run_start, run_end = piece[runs], inside[runs], inside[closes] + min_bytes
+
+        # A later owner of the same piece has all of it from the first one.
+        later = ids > earliest[number]
+        docs, starts, ends = [ids[later]], [first[later]], [first[later] + lengths[number[later]]]
+        own = np.flatnonzero(~later)
+        low, high = (np.searchsorted(run_piece, number[own], side) for side in ("left", "right"))
+        owner = np.repeat(own, high - low)
+        run = np.arange(len(owner)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
+        docs.append(ids[owner])
+        starts.append(first[owner] + run_start[run])
+        ends.append(first[owner] + run_end[run])
+        yield from _sliced("id span", np.concatenate(docs), np.concatenate(starts) << 32 | np.concatenate(ends))
 
     return matched
 
@@ -271,9 +291,9 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = []
         for data, spans, copy in zip(*(batch.column(c) for c in ("data", "spans", "copy")), strict=True):
             size = len(data.as_py())
-            parts = [s for s in spans.as_py() or [] if s]
-            found = np.array([[0, size]]) if copy.as_py() else np.frombuffer(b"".join(parts), "<u4").reshape(-1, 2).astype(np.int64)
-            removed.append([{"start": a, "end": b} for a, b in merged_spans(np.minimum(found, size)).tolist() if a < b])
+            packed = np.array([size]) if copy.as_py() else spans.values.to_numpy() if spans.is_valid else np.zeros(0, np.int64)
+            found = np.stack([packed >> 32, np.minimum(packed & 0xFFFFFFFF, size)], axis=1)
+            removed.append([{"start": a, "end": b} for a, b in merged_spans(found).tolist() if a < b])
         yield _batch("doc_id data removed", (batch.column("doc_id"),), (batch.column("data"),), (removed, kind))
 
 
