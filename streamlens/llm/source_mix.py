@@ -118,7 +118,7 @@ def plan_mix(
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = pieces.withColumns({"first_word": first - F.col("start"), "n_words": end - first}).drop("start", "size")
-    taken = pieces.join(_slots(sources, shard_blocks, seed), ["source_no", "block"]).select("row_no", "shard", "slot", "pass", "first_word", "n_words")
+    taken = pieces.join(_slots(sources, shard_blocks, seed).hint("merge"), ["source_no", "block"]).select("row_no", "shard", "slot", "pass", "first_word", "n_words")
     return numbered.select("doc_id", "source", "text_hash", "size", "source_size", "target", "row_no"), taken
 
 
