@@ -23,7 +23,7 @@ VIEWS_FIELD = 2
 # A decimal number in plain or exponent form with optional sign, or NaN/Infinity.
 DECIMAL_SHAPE = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)$|^NaN$"
 # A signed 64-bit integer: digits with an optional sign, nothing else.
-INTEGER_SHAPE = r"^[+-]?\d+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(value: Column, separator: str) -> Column:
@@ -191,6 +191,7 @@ def file_summary(lines: DataFrame, selected_like: str) -> DataFrame:
     ).withColumn("selected", F.col("file_name").like(selected_like))
 
 
-def distinct_titles(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct titles per project (HyperLogLog++ sketches merged map-side)."""
-    return rows.groupBy("project").agg(F.approx_count_distinct("title", rsd).alias("titles_est"))
+def distinct_titles(rows: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct titles per project; small counts are exact (sketches merged map-side)."""
+    sketch = F.hll_sketch_agg("title", precision)
+    return rows.groupBy("project").agg(F.hll_sketch_estimate(sketch).alias("titles_est"))

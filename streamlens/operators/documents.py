@@ -34,7 +34,7 @@ def with_doc_id(posts_df: DataFrame) -> DataFrame:
 
 
 def latest_documents(posts_df: DataFrame) -> DataFrame:
-    """One document per doc_id: doc_id, user, text, created_at, language, json.
+    """One document per doc_id: doc_id, user, text, created_at, language, json, and when its message arrived.
 
     Posts equal in user, second and text share a document; where they differ
     in language, the latest (received_at, topic, partition_id, msg_offset) wins.
@@ -42,10 +42,11 @@ def latest_documents(posts_df: DataFrame) -> DataFrame:
     keyed = with_doc_id(posts_df)
     order = F.struct(*_LATEST_ORDER)
     best = keyed.groupBy("doc_id").agg(
-        F.max_by(F.struct("user", "text", "created_at", "created_text", "language"), order).alias("d"))
+        F.max_by(F.struct("user", "text", "created_at", "created_text", "language", *_LATEST_ORDER), order).alias("d"))
     return best.select(
         "doc_id", "d.user", "d.text", "d.created_at", "d.language",
-        document_json(F.col("d.user"), F.col("d.text"), F.col("d.created_text"), F.col("d.language")).alias("json"))
+        document_json(F.col("d.user"), F.col("d.text"), F.col("d.created_text"), F.col("d.language")).alias("json"),
+        *(f"d.{c}" for c in _LATEST_ORDER))
 
 
 def placeholder_documents(control_df: DataFrame, placeholder: dict | None = None) -> DataFrame:

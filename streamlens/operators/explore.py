@@ -41,7 +41,7 @@ def hourly_users(posts_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user").alias("n_users"))
 
 
-def hourly_users_estimate(posts_df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct user names per creation hour (HyperLogLog++)."""
+def hourly_users_estimate(posts_df: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct user names per creation hour; small counts are exact."""
     return posts_df.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
-        F.approx_count_distinct("user", rsd).alias("users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", precision)).alias("users_est"))

@@ -40,7 +40,8 @@ def tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.latest_documents(post_frame(spark, tables_dir))
+    return documents.latest_documents(post_frame(spark, tables_dir)).select(
+        "doc_id", "user", "text", "created_at", "language", "json")
 
 
 def profile_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str,
 
 def track_filter(spark: SparkSession, tables_dir: str, terms: Sequence[str] = TRACKED) -> DataFrame:
     """Posts matching any tracked term."""
-    return hashtags.track(post_frame(spark, tables_dir), terms)
+    return hashtags.track(post_frame(spark, tables_dir), terms).select(
+        *MESSAGE_COORDINATES, "user", "text", "created_at", "language")
 
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from streamlens.streaming.sources import landed_message_stream
 from streamlens.streaming.windows import open_windows, read_emitted
 
 REPLAY = {"availableNow": True}
+#: A replay may meet its files in any order, so no window is closed before the end.
+REPLAY_SLACK = "3650 days"
 ROUNDTRIP_TOPICS = ("status_stream", "status_backfill")
 COPY_TOPIC = "status_copy"
 RELAY_TERMS = ("a",)
@@ -68,7 +70,7 @@ def stream_ingest_fanout(spark: SparkSession, tables_dir: str, placeholder: bool
     table.create_if_absent(initial=read_table(spark, tables_dir, "cell_store"))
     index = DocumentIndex(spark, f"{root}/index")
     _await(jobs.start_fanout(message_stream(spark, tables_dir), table, index, f"{root}/rejects",
-                             f"{root}/checkpoint", REPLAY, placeholder=placeholder, show_rows=0))
+                             f"{root}/checkpoint", REPLAY, placeholder=placeholder))
     return index.read()
 
 
@@ -94,7 +96,7 @@ def detect_and_index(spark: SparkSession, tables_dir: str, terms: Sequence[str]
     root = run_dir(spark, "detect")
     index = DocumentIndex(spark, f"{root}/index")
     _await(jobs.start_detect_and_index(message_stream(spark, tables_dir), profile_model(spark, tables_dir),
-                                       index, f"{root}/checkpoint", terms, REPLAY, show_rows=0))
+                                       index, f"{root}/checkpoint", terms, REPLAY))
     docs = index.read()
     return docs.select("doc_id", "json",
                        F.get_json_object("json", "$.language").alias("language"))
@@ -104,7 +106,7 @@ def stream_hashtag_trends(spark: SparkSession, tables_dir: str, lateness: str =
     """Hourly co-hashtag counts of the stream, late occurrences dropped."""
     root = run_dir(spark, "trends")
     _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), f"{root}/windows", f"{root}/late",
-                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, slack=REPLAY_SLACK, trigger=REPLAY))
     return _window_result(spark, f"{root}/windows", f"{root}/checkpoint/windows", ["tag"],
                           "window_start timestamp, window_end timestamp, tag string, n bigint")
 
@@ -113,7 +115,7 @@ def late_occurrences(spark: SparkSession, tables_dir: str, lateness: str = "10 m
     """Tracked-post hashtag occurrences that arrived too late to be counted."""
     root = run_dir(spark, "late")
     _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), f"{root}/windows", f"{root}/late",
-                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, slack=REPLAY_SLACK, trigger=REPLAY))
     return spark.read.parquet(f"{root}/late")
 
 
@@ -121,7 +123,7 @@ def stream_post_histogram(spark: SparkSession, tables_dir: str, lateness: str =
     """Posts per creation hour and language on the stream, late posts dropped."""
     root = run_dir(spark, "histogram")
     _await(jobs.start_post_histogram(message_stream(spark, tables_dir), f"{root}/windows",
-                                     f"{root}/checkpoint", lateness=lateness, trigger=REPLAY))
+                                     f"{root}/checkpoint", lateness=lateness, slack=REPLAY_SLACK, trigger=REPLAY))
     return _window_result(spark, f"{root}/windows", f"{root}/checkpoint", ["language"],
                           "window_start timestamp, window_end timestamp, language string, n bigint")
 
@@ -130,7 +132,7 @@ def android_hashtag_batch_counts(spark: SparkSession, tables_dir: str) -> DataFr
     """Other hashtags on #android posts per five-second arrival batch."""
     root = run_dir(spark, "batches")
     _await(jobs.start_arrival_batches(message_stream(spark, tables_dir), f"{root}/batches",
-                                      f"{root}/checkpoint", TRACKED, EXCLUDED, trigger=REPLAY, show_rows=0))
+                                      f"{root}/checkpoint", TRACKED, EXCLUDED, delay=REPLAY_SLACK, trigger=REPLAY))
     emitted = read_emitted(spark, f"{root}/batches", "batch_start timestamp, tag string, n bigint")
     still_open = open_windows(spark, f"{root}/checkpoint", ["tag"]).select(
         F.col("window_start").alias("batch_start"), "tag", "n")

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job assumes.
 
     Times are read and bucketed in UTC, and ANSI mode stays on so that an
-    overflowing 64-bit total raises instead of wrapping.
+    overflowing 64-bit total raises instead of wrapping. Stream state lives on disk,
+    since some jobs remember every message.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return spark
 
 
@@ -27,13 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; it must be
     reachable by every executor. Only when the session leaves it unset (local
-    runs and tests) is a private temporary folder created and registered.
+    runs and tests) is a private temporary folder created and registered; any
+    other session without the setting raises ValueError.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or tempfile.mkdtemp(prefix="streamlens-")
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="streamlens-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from streamlens.sinks.storage import has_data, path_exists
 
-_ORDER = ["batch_id", "received_at", "topic", "partition_id", "msg_offset"]
+_ARRIVAL = {"received_at": "timestamp", "topic": "string", "partition_id": "int", "msg_offset": "bigint"}
 
 
 class DocumentIndex:
-    """Documents (doc_id, json) stored as Parquet under ``path/batch_id=N``.
+    """Documents (doc_id, json) stored as Parquet under ``path/writer=W/batch_id=N``.
 
-    Writing batch N replaces only that batch's folder, so a retried batch
-    leaves no duplicate. Reading keeps the latest written version of each
-    doc_id. With ``fmt`` set to a connector format (for example an
+    Several jobs may write to one index, each under its own writer name. Batch N
+    of a writer replaces only that batch's folder, so a retried batch leaves no
+    duplicate. Reading keeps, for each doc_id, the version of the message that
+    arrived last, in whatever order the batches were written. With ``fmt`` set to a connector format (for example an
     Elasticsearch data source where installed) each batch is instead written
     through that connector with ``options``; such an index de-duplicates by
     passing ``doc_id`` as the document id option of the connector.
@@ -33,19 +34,19 @@ class DocumentIndex:
             (self.spark.createDataFrame([("documents",)], "kind string")
              .write.mode("overwrite").json(self.path + "/_index"))
 
-    def write_batch(self, docs: DataFrame, batch_id: int) -> None:
-        cols = ["doc_id", "json"] + [c for c in _ORDER[1:] if c in docs.columns]
-        out = docs.select(*cols)
+    def write_batch(self, docs: DataFrame, batch_id: int, writer: str = "default") -> None:
+        arrival = [(F.col(c) if c in docs.columns else F.lit(None)).cast(t).alias(c) for c, t in _ARRIVAL.items()]
+        out = docs.select("doc_id", "json", *arrival)
         if self.fmt != "parquet":
             out.write.format(self.fmt).options(**self.options).mode("append").save()
             return
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        out.write.mode("overwrite").parquet(f"{self.path}/writer={writer}/batch_id={int(batch_id)}")
 
     def read(self) -> DataFrame:
-        """One row per doc_id, the latest written version winning."""
+        """One row per doc_id, the version that arrived last winning."""
         if not has_data(self.spark, self.path):
             return self.spark.createDataFrame([], "doc_id string, json string")
-        df = self.spark.read.option("basePath", self.path).parquet(self.path + "/batch_id=*")
-        order = F.struct(*[F.col(c) if c in df.columns else F.lit(None) for c in _ORDER])
+        df = self.spark.read.option("basePath", self.path).parquet(self.path + "/writer=*/batch_id=*")
+        order = F.struct(*_ARRIVAL, "batch_id", "writer")
         return (df.groupBy("doc_id").agg(F.max_by("json", order).alias("json"))
                 .select("doc_id", "json"))

@@ -1,11 +1,12 @@
 """A wide-column keyed table kept as versioned cells in a folder.
 
-Layout: ``path/_families`` names the column families; ``path/cells/write_seq=N``
-holds the cells of write N. Write 0 is the content the table was created with;
-micro-batch ``b`` writes ``b + 1``. Rewriting a write replaces its folder, so a
-replayed batch changes nothing. The current value of a coordinate
-(row_key, family, qualifier) is its cell from the latest write, and within one
-write the greatest version_ts.
+Layout: ``path/_families`` names the column families; ``path/cells/writer=W/write_seq=N``
+holds the cells of write N of one job. Write 0 is the content the table was created
+with; micro-batch ``b`` of a job writes ``b + 1``. Rewriting a write replaces its
+folder, so a replayed batch changes nothing, and jobs never touch each other's. The
+current value of a coordinate (row_key, family, qualifier) is its newest cell by
+version_ts and message coordinates, whatever the order of writes; the content that
+the table was created with only stands where no job has written.
 """
 
 from __future__ import annotations
@@ -42,30 +43,29 @@ class KeyedTable:
         (self.spark.createDataFrame([(f,) for f in self.families], "family string")
          .write.mode("overwrite").json(self.path + "/_families"))
 
-    def _write(self, cells: DataFrame, seq: int) -> None:
+    def _write(self, cells: DataFrame, seq: int, writer: str = "initial") -> None:
         cols = [F.col(c) for c in _CELL_COLUMNS]
         extra = [F.col(c) if c in cells.columns else F.lit(None).cast(t).alias(c)
                  for c, t in zip(_ORDER_COLUMNS, ["string", "int", "bigint"])]
         (cells.select(*cols, *extra).write.mode("overwrite")
-         .parquet(f"{self.path}/cells/write_seq={int(seq)}"))
+         .parquet(f"{self.path}/cells/writer={writer}/write_seq={int(seq)}"))
 
-    def upsert(self, cells: DataFrame, batch_id: int) -> None:
+    def upsert(self, cells: DataFrame, batch_id: int, writer: str = "default") -> None:
         """Write one batch of cells; unknown families fail the batch instead of being skipped."""
         if not self.exists():
             raise RuntimeError(f"keyed table {self.path} does not exist")
-        bad = cells.filter(~F.col("family").isin(self.families)).limit(1).count()
-        if bad:
-            raise ValueError("cells for a column family the table does not have")
-        self._write(cells, int(batch_id) + 1)
+        unknown = F.raise_error(F.concat(F.lit("the table has no column family "), F.col("family")))
+        known = F.when(F.col("family").isin(self.families), F.col("family")).otherwise(unknown.cast("string"))
+        self._write(cells.withColumn("family", known), int(batch_id) + 1, writer)
 
     def cells(self) -> DataFrame:
         if not has_data(self.spark, self.path + "/cells"):
             return self.spark.createDataFrame([], CELL).withColumn("write_seq", F.lit(0))
-        return self.spark.read.option("basePath", self.path + "/cells").parquet(self.path + "/cells/write_seq=*")
+        return self.spark.read.option("basePath", self.path + "/cells").parquet(self.path + "/cells/writer=*/write_seq=*")
 
     def current(self) -> DataFrame:
         """Latest cell per coordinate, with source = existing (write 0) or new."""
-        order = F.struct("write_seq", "version_ts", *_ORDER_COLUMNS)
+        order = F.struct(F.col("write_seq") > 0, "version_ts", *_ORDER_COLUMNS)
         return (self.cells().groupBy(*CELL_COORDINATES)
                 .agg(F.max_by(F.struct("cell_value", "version_ts", "write_seq"), order).alias("c"))
                 .select(*CELL_COORDINATES, "c.cell_value", "c.version_ts",

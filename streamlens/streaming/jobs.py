@@ -9,6 +9,7 @@ own folder, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,15 @@ from streamlens.streaming.windows import (
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
 
 
+#: How far out of order messages may land before a window that lacks them is closed.
+LANDING_SLACK = "1 day"
+
+
+def writer_id(checkpoint: str) -> str:
+    """Name under which a job writes to a shared sink: the same after every restart."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -37,9 +47,9 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 # --- ingest and fan-out -------------------------------------------------------------
 
 def start_ingest(stream: DataFrame, posts_dir: str, rejects_dir: str, checkpoint: str,
-                 trigger: dict = DEFAULT_TRIGGER, redelivery_window: str = "10 minutes") -> StreamingQuery:
+                 trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Route each message once; append posts to ``posts_dir`` and rejects with a reason to ``rejects_dir``."""
-    msgs = unique_stream_messages(stream, redelivery_window)
+    msgs = unique_stream_messages(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -55,7 +65,7 @@ def start_ingest(stream: DataFrame, posts_dir: str, rejects_dir: str, checkpoint
 
 def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rejects_dir: str,
                  checkpoint: str, trigger: dict = DEFAULT_TRIGGER, placeholder: bool = False,
-                 show_rows: int = 20, redelivery_window: str = "10 minutes") -> StreamingQuery:
+                 show_rows: int = 20) -> StreamingQuery:
     """Posts to the keyed table (cells upserted) and the document index; rejects quarantined.
 
     Each micro-batch is persisted once and written to every sink; control
@@ -64,21 +74,21 @@ def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rej
     """
     table.create_if_absent()
     index.create_if_absent()
-    msgs = unique_stream_messages(stream, redelivery_window)
+    msgs = unique_stream_messages(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             post_rows = messages.posts(batch)
-            table.upsert(documents.post_cells(post_rows, collapse=False), batch_id)
-            docs = documents.latest_documents(post_rows).select("doc_id", "json")
+            table.upsert(documents.post_cells(post_rows, collapse=False), batch_id, writer_id(checkpoint))
+            docs = documents.latest_documents(post_rows)
             if placeholder:
                 docs = docs.unionByName(
                     documents.placeholder_documents(messages.controls(batch)).select("doc_id", "json")
-                    .dropDuplicates(["doc_id"]))
+                    .dropDuplicates(["doc_id"]), allowMissingColumns=True)
             if show_rows:
-                docs.show(show_rows, truncate=False)
-            index.write_batch(docs, batch_id)
+                docs.select("doc_id", "json").show(show_rows, truncate=False)
+            index.write_batch(docs, batch_id, writer_id(checkpoint))
             _overwrite_batch(messages.rejects(batch), rejects_dir, batch_id)
         finally:
             batch.unpersist()
@@ -87,32 +97,27 @@ def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rej
             .foreachBatch(write).trigger(**trigger).start())
 
 
-def start_cell_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict = DEFAULT_TRIGGER,
-                      redelivery_window: str = "10 minutes") -> StreamingQuery:
+def start_cell_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Upsert the cells of each batch's posts into the keyed table (one write per batch)."""
     table.create_if_absent()
-    msgs = unique_stream_messages(stream, redelivery_window)
+    # The table keeps one value per cell, so a message met again in a later batch changes nothing.
+    msgs = messages.decode_messages(stream, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cells = documents.post_cells(messages.posts(batch), collapse=False).persist()
-        try:
-            table.upsert(cells, batch_id)
-        finally:
-            cells.unpersist()
+        table.upsert(documents.post_cells(messages.posts(batch), collapse=False), batch_id, writer_id(checkpoint))
 
     return (msgs.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**trigger).start())
 
 
 def start_document_sink(stream: DataFrame, index: DocumentIndex, checkpoint: str,
-                        trigger: dict = DEFAULT_TRIGGER, redelivery_window: str = "10 minutes") -> StreamingQuery:
+                        trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append the documents of each batch's posts to the index."""
     index.create_if_absent()
-    msgs = unique_stream_messages(stream, redelivery_window)
+    msgs = messages.decode_messages(stream, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        post_rows = messages.posts(batch)
-        index.write_batch(documents.latest_documents(post_rows).select("doc_id", "json"), batch_id)
+        index.write_batch(documents.latest_documents(messages.posts(batch)), batch_id, writer_id(checkpoint))
 
     return (msgs.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**trigger).start())
@@ -120,7 +125,7 @@ def start_document_sink(stream: DataFrame, index: DocumentIndex, checkpoint: str
 
 def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentIndex, checkpoint: str,
                            terms: Sequence[str] = ("#election",), trigger: dict = {"processingTime": "5 seconds"},
-                           show_rows: int = 20, redelivery_window: str = "10 minutes") -> StreamingQuery:
+                           show_rows: int = 20) -> StreamingQuery:
     """Statuses tracking ``terms`` labelled with a detected language, then indexed.
 
     A status qualifies when created_at, user.name and text are valid; its
@@ -129,7 +134,7 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
     """
     index.create_if_absent()
     weights = language.checked_broadcast(language.weighted_model(model))
-    msgs = unique_stream_messages(stream, redelivery_window)
+    msgs = unique_stream_messages(stream)
     valid = (msgs.filter(F.col("created_at").isNotNull() & F.col("user").isNotNull()
                          & F.col("text").isNotNull() & ~F.col("kind").eqNullSafe("control"))
              .filter(matches_terms(F.col("text"), terms))
@@ -143,7 +148,7 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
             docs = documents.latest_documents(labelled)
             if show_rows:
                 docs.select("doc_id", "json").show(show_rows, truncate=False)
-            index.write_batch(docs.select("doc_id", "json"), batch_id)
+            index.write_batch(docs, batch_id, writer_id(checkpoint))
         finally:
             batch.unpersist()
 
@@ -155,19 +160,21 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
 
 def start_hashtag_windows(stream: DataFrame, out_dir: str, late_dir: str, checkpoint: str,
                           terms: Sequence[str] = ("#android",), excluded: Sequence[str] = ("android",),
-                          width: str = "1 hour", lateness: str = "10 minutes", slack: str = "5 minutes",
+                          width: str = "1 hour", lateness: str = "10 minutes", slack: str = LANDING_SLACK,
                           trigger: dict = {"processingTime": "5 seconds"}) -> list[StreamingQuery]:
     """Hourly co-hashtag counts on creation time; late occurrences go to ``late_dir``.
 
     Two queries share the source: the window counts (append mode, each window
     emitted once after the watermark passes its end plus ``lateness`` and
-    ``slack``) and the audit of occurrences that arrived too late.
+    ``slack``) and the audit of occurrences that arrived too late, which has no
+    watermark and so misses none.
     """
-    delay = _sum_delay(lateness, slack)
+    delay = _sum_delay(width, lateness, slack)
     occ = tracked_occurrences(unique_stream_posts_by_creation(stream, delay), terms, excluded, width)
     counts = count_windows(occ.filter(on_time(lateness)), "created_at", width, ["tag"])
     q1 = start_windowed_counts(counts, out_dir, checkpoint + "/windows", trigger)
-    late = occ.filter(~on_time(lateness)).select(
+    every = tracked_occurrences(messages.posts(unique_stream_messages(stream), ["entities"]), terms, excluded, width)
+    late = every.filter(~on_time(lateness)).select(
         *MESSAGE_COORDINATES, "position", "tag", "window_start", "received_at")
     q2 = (late.writeStream.format("parquet").option("path", late_dir)
           .option("checkpointLocation", checkpoint + "/late").trigger(**trigger).start())
@@ -175,10 +182,10 @@ def start_hashtag_windows(stream: DataFrame, out_dir: str, late_dir: str, checkp
 
 
 def start_post_histogram(stream: DataFrame, out_dir: str, checkpoint: str, width: str = "1 hour",
-                         lateness: str = "10 minutes", slack: str = "5 minutes",
+                         lateness: str = "10 minutes", slack: str = LANDING_SLACK,
                          trigger: dict = {"processingTime": "5 seconds"}) -> StreamingQuery:
     """Posts per creation hour and supplied language, late posts dropped."""
-    delay = _sum_delay(lateness, slack)
+    delay = _sum_delay(width, lateness, slack)
     p = with_window(unique_stream_posts_by_creation(stream, delay), "created_at", width)
     counts = count_windows(p.filter(on_time(lateness)), "created_at", width, ["language"])
     return start_windowed_counts(counts, out_dir, checkpoint, trigger)
@@ -186,7 +193,7 @@ def start_post_histogram(stream: DataFrame, out_dir: str, checkpoint: str, width
 
 def start_arrival_batches(stream: DataFrame, out_dir: str, checkpoint: str,
                           terms: Sequence[str] = ("#android",), excluded: Sequence[str] = ("android",),
-                          batch_width: str = "5 seconds", delay: str = "5 seconds",
+                          batch_width: str = "5 seconds", delay: str = LANDING_SLACK,
                           trigger: dict = {"processingTime": "5 seconds"}, show_rows: int = 10) -> StreamingQuery:
     """Counts of the other hashtags on tracked posts per arrival batch, starting from zero.
 
@@ -194,7 +201,7 @@ def start_arrival_batches(stream: DataFrame, out_dir: str, checkpoint: str,
     never carry over and a replay gives the same batches. The first
     ``show_rows`` counts of each emitted batch are printed.
     """
-    msgs = unique_stream_messages(stream, delay)
+    msgs = unique_stream_messages(stream.withWatermark("received_at", delay))
     occ = tracked_occurrences(messages.posts(msgs, ["entities"]), terms, excluded, "1 hour")
     counts = (count_windows(occ, "received_at", batch_width, ["tag"])
               .select(F.col("window_start").alias("batch_start"), "tag", "n"))
@@ -204,14 +211,14 @@ def start_arrival_batches(stream: DataFrame, out_dir: str, checkpoint: str,
 # --- status de-duplication ----------------------------------------------------------
 
 def start_status_dedupe(stream: DataFrame, out_dir: str, checkpoint: str,
-                        trigger: dict = DEFAULT_TRIGGER, redelivery_window: str = "10 minutes") -> StreamingQuery:
+                        trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """First arrival and copy count per status id, kept in checkpointed state.
 
     The state holds one entry per status id seen; each batch writes the
     entries it changed, and reading keeps the latest write per id, so a
     restart never duplicates a status.
     """
-    p = messages.posts(unique_stream_messages(stream, redelivery_window)).filter(F.col("status_id").isNotNull())
+    p = messages.posts(unique_stream_messages(stream)).filter(F.col("status_id").isNotNull())
     agg = p.groupBy("status_id").agg(
         F.min(F.struct("received_at", "topic", "partition_id", "msg_offset")).alias("first"),
         F.count(F.lit(1)).alias("n_copies"))
@@ -226,25 +233,21 @@ def start_status_dedupe(stream: DataFrame, out_dir: str, checkpoint: str,
 # --- relays -------------------------------------------------------------------------
 
 def start_roundtrip(stream: DataFrame, topics: Sequence[str], sink: TopicSink, checkpoint: str,
-                    trigger: dict = DEFAULT_TRIGGER, redelivery_window: str = "10 minutes") -> StreamingQuery:
+                    trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Republish every message of ``topics`` unchanged and unkeyed to the sink's topic."""
-    msgs = (stream.filter(F.col("topic").isin(list(topics)))
-            .withWatermark("received_at", redelivery_window)
-            .dropDuplicates([*MESSAGE_COORDINATES, "received_at"]))
+    msgs = stream.filter(F.col("topic").isin(list(topics))).dropDuplicates(MESSAGE_COORDINATES)
     return sink.start(msgs.select("value"), checkpoint, trigger)
 
 
 def start_relay(stream: DataFrame, terms: Sequence[str], sink: TopicSink, checkpoint: str,
-                trigger: dict = {"processingTime": "2 seconds"},
-                redelivery_window: str = "10 minutes") -> StreamingQuery:
+                trigger: dict = {"processingTime": "2 seconds"}) -> StreamingQuery:
     """Relay raw statuses whose text matches ``terms`` unchanged to the sink's topic.
 
     The pace is set by the trigger period together with the source's
     per-trigger bound (``maxOffsetsPerTrigger`` on Kafka, ``maxFilesPerTrigger``
     on landed files).
     """
-    msgs = (stream.withWatermark("received_at", redelivery_window)
-            .dropDuplicates([*MESSAGE_COORDINATES, "received_at"]))
+    msgs = stream.dropDuplicates(MESSAGE_COORDINATES)
     status = decode_status(F.col("value"))
     qualifying = (msgs.select("value", status.alias("s"))
                   .filter(is_json_object(F.col("value"), F.col("s")) & F.col("s.text").isNotNull()

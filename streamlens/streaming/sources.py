@@ -33,25 +33,16 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: Se
     return kafka_records(reader.load())
 
 
-def unique_stream_messages(stream: DataFrame, redelivery_window: str = "10 minutes",
-                           control: str = CONTROL_MEMBER) -> DataFrame:
+def unique_stream_messages(stream: DataFrame, control: str = CONTROL_MEMBER) -> DataFrame:
     """Decoded messages, each (topic, partition_id, msg_offset) once.
 
-    A redelivery repeats the record with its arrival time, so de-duplicating on
-    the coordinates plus ``received_at`` under a watermark on ``received_at``
-    keeps the state bounded to ``redelivery_window``.
+    The coordinates seen are kept in checkpointed state for good: a message is never
+    discarded for arriving late or out of order, however the files land.
     """
-    decoded = decode_messages(stream.withWatermark("received_at", redelivery_window), control, dedupe=False)
-    return decoded.dropDuplicates([*MESSAGE_COORDINATES, "received_at"])
+    return decode_messages(stream, control, dedupe=False).dropDuplicates(MESSAGE_COORDINATES)
 
 
 def unique_stream_posts_by_creation(stream: DataFrame, delay: str) -> DataFrame:
-    """Post messages, each once, with the stream's watermark on ``created_at``.
-
-    For jobs windowed on creation time: the one watermark of the query sits on
-    ``created_at`` (copies of a message share it), so de-duplication state and
-    window state are evicted by the same clock.
-    """
+    """Post messages, each once, with the stream's watermark on ``created_at`` for windows of that time."""
     decoded = decode_messages(stream, CONTROL_MEMBER, dedupe=False)
-    post_rows = decoded.filter(F.col("kind") == KIND_POST).withWatermark("created_at", delay)
-    return post_rows.dropDuplicates([*MESSAGE_COORDINATES, "created_at"])
+    return decoded.filter(F.col("kind") == KIND_POST).withWatermark("created_at", delay).dropDuplicates(MESSAGE_COORDINATES)

@@ -65,6 +65,54 @@ def test_ingest_and_windows_survive_restarts(spark, data_root):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def _landed_with_one_topic_last(spark, tables_dir, landing, parts=20):
+    """The messages as files that land in order of arrival, but all of one topic after the others."""
+    raw = spark.read.parquet(os.path.join(tables_dir, "raw_messages.parquet"))
+    for topic in ("status_backfill", "status_stream"):
+        own = raw.filter(F.col("topic") == topic).repartitionByRange(parts // 2, "received_at")
+        for part in range(parts // 2):
+            (own.filter(F.spark_partition_id() == part).coalesce(1)
+             .write.mode("append").parquet(landing))
+    return landed_message_stream(spark, landing, max_files_per_trigger=1)
+
+
+def test_no_job_loses_messages_that_land_late(spark, data_root):
+    from streamlens.sinks.documents import DocumentIndex
+    from streamlens.plans.streams import REPLAY_SLACK
+
+    prepare(spark)
+    tables_dir = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="late-")
+    stream = _landed_with_one_topic_last(spark, tables_dir, f"{root}/landing")
+    index = DocumentIndex(spark, f"{root}/index")
+    queries = [
+        jobs.start_ingest(stream, f"{root}/posts", f"{root}/rejects", f"{root}/ckpt-ingest", REPLAY),
+        jobs.start_document_sink(stream, index, f"{root}/ckpt-index", REPLAY),
+        *jobs.start_hashtag_windows(stream, f"{root}/win", f"{root}/late", f"{root}/ckpt-win", slack=REPLAY_SLACK, trigger=REPLAY),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    posts = spark.read.option("basePath", f"{root}/posts").parquet(f"{root}/posts/batch_id=*")
+    want = batch.parse_posts(spark, tables_dir)
+    assert sorted(map(tuple, posts.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, index.read().collect())) == sorted(map(tuple, batch.post_documents(spark, tables_dir).select("doc_id", "json").collect()))
+    counted = open_windows(spark, f"{root}/ckpt-win/windows", ["tag"]).agg(F.sum("n")).first()[0] or 0
+    late = spark.read.parquet(f"{root}/late").count()
+    assert counted + late == batch.hashtag_trends(spark, tables_dir).agg(F.sum("n")).first()[0]
+
+
+def test_second_job_on_an_index_keeps_the_first_ones_documents(spark):
+    from streamlens.sinks.documents import DocumentIndex
+
+    index = DocumentIndex(spark, tempfile.mkdtemp(prefix="two-jobs-") + "/index")
+    def docs(*rows):
+        return spark.createDataFrame(rows, "doc_id string, json string, s long").selectExpr("doc_id", "json", "timestamp_seconds(s) received_at")
+
+    index.write_batch(docs(("a", "old", 1), ("b", "kept", 1), ("c", "newest", 9)), 0, "one")
+    index.write_batch(docs(("a", "new", 2), ("c", "older", 3)), 0, "two")
+    assert dict(map(tuple, index.read().collect())) == {"a": "new", "b": "kept", "c": "newest"}
+
+
 def test_replayed_batch_changes_nothing(spark, data_root):
     from streamlens.sinks.documents import DocumentIndex
     from streamlens.operators import documents
