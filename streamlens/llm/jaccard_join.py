@@ -151,12 +151,12 @@ def similar_documents(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    features = written(spark, rows.mapInArrow(_features(width, percent), _FEATURES), "shingle-sets")
+    features = written(spark, rows.mapInArrow(_features(width), _FEATURES), "shingle-sets")
     sets = features.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
 
-    keys = features.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last").drop("last")
-    members = written(spark, keys.join(shared, "key").distinct(), "shingle-blocks")
+    keys = rows.mapInArrow(_block_keys(width, percent), "set_id bigint, key bigint")
+    members = keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared_blocks, "set_id bigint, key bigint, pivot bigint")
+    members = written(spark, members, "shingle-blocks")
     in_blocks = members.select("set_id").distinct().join(sets, "set_id")
     shapes = features.join(in_blocks, (features.set_id == in_blocks.set_id) & (features.doc_id == in_blocks.first_doc), "left_semi")
     shapes = written(spark, shapes.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"]), "shingle-points")
@@ -189,26 +189,78 @@ def similar_documents(
     return features.join(components, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-_FEATURES = "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, point binary"
+_FEATURES = "doc_id bigint, n_shingles bigint, set_id bigint, point binary"
 
 
-def _features(width: int, percent: int):
+def set_id(found: np.ndarray) -> int | None:
+    """Number of a set, the same wherever it is met; none for the empty set."""
+    return int(mixed(mixed(found).sum(keepdims=True) + np.uint64(len(found)))[0].astype(np.int64)) if len(found) else None
+
+
+def _features(width: int):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [(len(found), set_id(found), point(found)) for text in texts_as_bytes(batch.column("text")) for found in [shingle_set(text, width)]]
+            sizes, ids, counts = zip(*values, strict=True) if values else ([], [], [])
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "point"])
+
+    return features
+
+
+def _block_keys(width: int, percent: int):
+    """One row per set and block key; copies met in one batch of texts give theirs once."""
+
+    def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(percent)
         for batch in batches:
-            sizes, ids, keys, counts = [], [], [], []
+            keys = {}
             for text in texts_as_bytes(batch.column("text")):
                 found = shingle_set(text, width)
-                sizes.append(len(found))
-                ids.append(int(mixed(mixed(found).sum(keepdims=True) + np.uint64(len(found)))[0].astype(np.int64)) if len(found) else None)
-                keys.append(blocks.keys(found).view(np.int64) if len(found) else np.zeros(0, np.int64))
-                counts.append(point(found))
-            ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-            flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "keys", "point"])
+                if len(found) and (number := set_id(found)) not in keys:
+                    keys[number] = blocks.keys(found).view(np.int64)
+            if keys:
+                owners = np.repeat(np.array(list(keys)), list(map(len, keys.values())))
+                yield from _slices(owners, np.concatenate(list(keys.values())), names=["set_id", "key"])
 
-    return features
+    return block_keys
+
+
+def _slices(*columns: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(columns[0]), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], names=names)
+
+
+def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the blocks that hold several sets, each with the block's first set as pivot.
+
+    Rows come sorted by key and set; a block of any size passes through without being held.
+    """
+    key = pivot = last = None
+    shown = False  # whether the pivot's own row has gone out
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, sets = (batch.column(c).to_numpy() for c in ("key", "set_id"))
+        starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+        block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+        pivots, goes_on = sets[starts], key is not None and keys[0] == key
+        repeated = np.concatenate([[goes_on and sets[0] == last], (keys[1:] == keys[:-1]) & (sets[1:] == sets[:-1])])
+        if goes_on:
+            pivots = np.concatenate([[pivot], pivots[1:]])
+        others = np.flatnonzero((sets != pivots[block]) & ~repeated)
+        opened = np.unique(block[others])
+        if goes_on and shown:
+            opened = opened[opened > 0]
+        yield from _slices(
+            np.concatenate([pivots[opened], sets[others]]),
+            np.concatenate([keys[starts[opened]], keys[others]]),
+            np.concatenate([pivots[opened], pivots[block[others]]]),
+            names=["set_id", "key", "pivot"],
+        )
+        in_last = len(others) > 0 and block[others[-1]] == block[-1]
+        shown = in_last or (shown and goes_on and len(starts) == 1)
+        key, pivot, last = keys[-1], pivots[-1], sets[-1]
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:

@@ -178,5 +178,7 @@ def apply_quality_rules(
         labels, id_col=id_col, stratum_col=stratum_col, label_col=label_col, share=max_false_rejection, risk=risk,
     ).withColumnRenamed("stratum", "_stratum")
     over = [F.coalesce(F.col(r) > F.col(f"max_{r}"), F.lit(False)) for r in RULES]
+    # A cutoff takes dozens of labelled documents, so the strata that have one are few.
+    cutoffs = F.broadcast(cutoffs.where(F.coalesce(*(F.col(f"max_{r}") for r in RULES)).isNotNull()))
     joined = measured.join(cutoffs, F.col(stratum_col).cast("string").eqNullSafe(F.col("_stratum")), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & ~over[0] & ~over[1]).drop("_stratum", *(f"max_{r}" for r in RULES))
