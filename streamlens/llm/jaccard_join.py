@@ -146,8 +146,8 @@ def similar_documents(
     A text's set holds its distinct shingles of ``width`` words; a text with fewer words has
     one shingle, an empty or null one has none and is linked with nothing. Texts are linked
     when their sets have a Jaccard similarity of ``percent`` or more, and the component is
-    named after the smallest id that links lead to. Repeated ids are documents of their own
-    with one name. Other columns are not read; an empty table gives an empty result.
+    named after the smallest id that links lead to. Repeated rows are linked
+    like any copies; different texts must have different ids. Other columns are not read; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -160,7 +160,7 @@ def similar_documents(
     in_blocks = members.select("set_id").distinct().join(sets, "set_id")
     shapes = features.join(in_blocks, (features.set_id == in_blocks.set_id) & (features.doc_id == in_blocks.first_doc), "left_semi")
     shapes = written(spark, shapes.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"]), "shingle-points")
-    texts = rows.join(in_blocks, rows.doc_id == in_blocks.first_doc).select("set_id", "text").dropDuplicates(["set_id"])
+    texts = rows.join(in_blocks, rows.doc_id == in_blocks.first_doc).select("set_id", "text")
     texts = written(spark, texts, "shingle-texts")
 
     tried = written(spark, _surviving(members.where("set_id != pivot").select("set_id", F.col("pivot").alias("other")).distinct(), shapes, percent), "shingle-pivots")
