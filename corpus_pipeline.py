@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id."""
-    copies = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
+    copies = written(spark, similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

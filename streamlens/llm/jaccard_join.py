@@ -157,7 +157,8 @@ def similar_documents(
     keys = rows.mapInArrow(_block_keys(width, percent), "set_id bigint, key bigint")
     members = keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared_blocks, "set_id bigint, key bigint, pivot bigint")
     members = written(spark, members, "shingle-blocks")
-    in_blocks = members.select("set_id").distinct().join(sets, "set_id")
+    # Written, so that Spark knows how few these are before it shuffles any text to join them.
+    in_blocks = written(spark, members.select("set_id").distinct().join(sets, "set_id"), "shingle-members")
     shapes = features.join(in_blocks, (features.set_id == in_blocks.set_id) & (features.doc_id == in_blocks.first_doc), "left_semi")
     shapes = written(spark, shapes.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"]), "shingle-points")
     texts = rows.join(in_blocks, rows.doc_id == in_blocks.first_doc).select("set_id", "text")
@@ -168,11 +169,20 @@ def similar_documents(
     labels = _labels(links)
 
     labelled = members.drop("pivot").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    open_blocks = labelled.groupBy("key").agg(F.count("*").alias("size"), F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    # Similar texts share many groups, so most blocks have the members of another: one of these is enough.
+    alike = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"sum_{i}") for i in range(2)]
+    open_blocks = (
+        labelled.groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("label").alias("a"), F.max("label").alias("b"), *alike)
+        .where("a < b")
+        .groupBy("size", "sum_0", "sum_1")
+        .agg(F.min("key").alias("key"))
+        .select("key", "size")
+    )
     tiles = F.ceil(F.col("size") / TILE)
     tile = F.pmod(F.xxhash64("set_id"), tiles)
     tiled = (
-        labelled.join(open_blocks.drop("a", "b"), "key")
+        labelled.join(open_blocks, "key")
         .withColumns({"tiles": tiles, "tile": tile})
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("key", F.least("tile", "with").alias("left"), F.greatest("tile", "with").alias("right"), "tile", "set_id", "label")
@@ -181,6 +191,7 @@ def similar_documents(
         .sortWithinPartitions("key", "left", "right")
     )
     others = tiled.mapInArrow(_tree_pairs(percent), "set_id bigint, other bigint").distinct().join(tried, ["set_id", "other"], "left_anti")
+    others = written(spark, others, "shingle-pairs")
     more = written(spark, _verified(others, texts, width, percent), "shingle-links")
 
     named = sets.join(_labels(links.union(more)), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
@@ -295,7 +306,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                 alive.append(100 * overlap >= percent * (len(both) - overlap))
             yield batch.select(["set_id", "other"]).filter(pa.array(alive, pa.bool_()))
 
-    return _with_both(pairs, texts).mapInArrow(verified, "set_id bigint, other bigint")
+    wanted = pairs.select(F.explode(F.array("set_id", "other")).alias("set_id")).distinct()
+    return _with_both(pairs, texts.join(wanted, "set_id", "left_semi")).mapInArrow(verified, "set_id bigint, other bigint")
 
 
 def _labels(links: DataFrame) -> DataFrame:
