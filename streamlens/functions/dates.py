@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The status time form, e.g. "Mon Oct 22 03:26:55 +0000 2018". Spark does not
+# The status time form, e.g. "Thu Mar 05 17:08:00 +0100 2026". Spark does not
 # parse day-of-week text, so the weekday is cut off and not checked.
 STATUS_TIME_SHAPE = r"^\p{L}{3} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 STATUS_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
@@ -11,9 +11,6 @@ STATUS_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 # How documents and cells write a time: UTC, to the second, no zone suffix.
 DOCUMENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
 
-# The pattern of the legacy cell writer, with minutes in the month slot.
-LEGACY_CELL_TIME_PATTERN = "yyyy-mm-dd'T'HH:mm:ss"
-
 
 def parse_status_time(created_at: Column) -> Column:
     """Instant named by a status time, honouring its offset; null if not a real date."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streamlens.functions.dates import parse_status_time
-from streamlens.schemas import CORRUPT_FIELD, STATUS
+from streamlens.functions.text import status_hashtags
 
 KIND_POST = "post"
 KIND_CONTROL = "control"
@@ -15,49 +15,73 @@ KIND_REJECT = "reject"
 CONTROL_MEMBER = "member"      # a non-null top-level "limit" member
 CONTROL_SUBSTRING = "substring"  # the text "limit" anywhere in the raw value
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+ENTITIES = "struct<hashtags:array<struct<text:string>>>"
 
 
 def decode_status(value: Column) -> Column:
-    """Parse a raw value with the declared status schema (never fails)."""
-    return F.from_json(value, STATUS, _JSON_OPTIONS)
+    """Parse a raw value as JSON; null where it isn't JSON.
+
+    The value is parsed as the content of an array, since a parser that reads one
+    value would stop at its end and not see what follows. Exploding the one result keeps
+    Spark from moving later filters below the parser, which would run it once per member.
+    """
+    return F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
 
 
 def is_json_object(value: Column, status: Column) -> Column:
-    """True when the raw value is a JSON object.
+    """True when the raw value is one JSON object and nothing else."""
+    return F.coalesce(value.rlike(r"^\s*\{") & status.isNotNull() & _member(status, "$[1]").isNull(), F.lit(False))
+
+
+def _member(status: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(status, path, kind)
+
+
+def string_member(status: Column, name: str) -> Column:
+    """A member that is a JSON string; null for any other type."""
+    path = f"$[0].{name}"
+    return F.when(F.schema_of_variant(_member(status, path)) == "STRING", _member(status, path, "string"))
 
-    A clean parse of a value starting with '{' is an object. Values the parser
-    flags are re-checked for object keys, so an object whose members merely
-    have unexpected types still counts as an object.
+
+def checked_members(value: Column, status: Column) -> Column:
+    """The members that decide what kind of message this is, as one exploded struct.
+
+    Like the parsed value, they are worked out once however many later filters use them.
     """
-    clean = status[CORRUPT_FIELD].isNull() & value.rlike(r"^\s*\{")
-    flagged = status.isNotNull() & status[CORRUPT_FIELD].isNotNull()
-    return (F.when(flagged, F.json_object_keys(value).isNotNull())
-            .otherwise(F.coalesce(clean, F.lit(False))))
+    created_text = string_member(status, "created_at")
+    is_object = is_json_object(value, status)
+    return F.explode(F.array(F.struct(
+        is_object.alias("is_object"),
+        (is_object & _given(status, "limit")).alias("has_limit"),
+        created_text.isNotNull().alias("dated"),
+        parse_status_time(created_text).alias("created_at"),
+        *(string_member(status, path).alias(name) for name, path in (("user", "user.name"), ("text", "text"), ("language", "lang"))))))
 
 
-def status_columns(value: Column, status: Column) -> dict[str, Column]:
+def status_columns(status: Column, members: Column) -> dict[str, Column]:
     """The decoded columns every message-level operator builds on."""
-    is_object = is_json_object(value, status)
-    created_at = parse_status_time(status["created_at"])
-    fields_present = (status["created_at"].isNotNull() & status["user"]["name"].isNotNull()
-                      & status["text"].isNotNull() & status["lang"].isNotNull())
-    reason = (F.when(~is_object, F.lit("bad_json"))
-              .when(~fields_present, F.lit("missing_field"))
-              .when(created_at.isNull(), F.lit("bad_date")))
+    present = members["dated"] & members["user"].isNotNull() & members["text"].isNotNull() & members["language"].isNotNull()
+    reason = (F.when(~members["is_object"], F.lit("bad_json"))
+              .when(~present, F.lit("missing_field"))
+              .when(members["created_at"].isNull(), F.lit("bad_date")))
+    status_id = _member(status, "$[0].id")
     return {
-        "is_object": is_object,
-        "has_limit": is_object & status["limit"].isNotNull(),
         "reason": reason,
-        "status_id": F.when(status["id"].rlike(r"^-?[0-9]{1,19}$"), status["id"].try_cast("bigint")),
-        "user": status["user"]["name"],
-        "text": status["text"],
-        "created_at": created_at,
-        "language": status["lang"],
-        "entities": status["entities"],
+        "status_id": F.when(F.schema_of_variant(status_id) == "BIGINT", _member(status, "$[0].id", "bigint")),
+        "user": members["user"],
+        "text": members["text"],
+        "created_at": members["created_at"],
+        "language": members["language"],
+        "tags": status_hashtags(_member(status, "$[0].entities", ENTITIES), members["text"]),
     }
 
 
+def _given(status: Column, name: str) -> Column:
+    """Whether the object has this member with a value other than null."""
+    member = _member(status, f"$[0].{name}")
+    return member.isNotNull() & ~F.is_variant_null(member)
+
+
 def message_kind(value: Column, has_limit: Column, reason: Column,
                  control: str = CONTROL_MEMBER) -> Column:
     """post / control / reject for one message.

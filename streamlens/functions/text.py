@@ -19,6 +19,7 @@ TOKEN_CHARS = r"[\p{L}\p{N}_]"
 # Letter runs, the words of the language model.
 WORD_PATTERN = r"\p{L}+"
 
+
 def text_hashtags(text: Column) -> Column:
     """Hashtags found in plain text, in order of appearance, case kept."""
     return F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), 1)
@@ -66,16 +67,20 @@ def matches_terms(text: Column, terms: Sequence[str]) -> Column:
     return F.coalesce(F.lower(text).rlike("|".join(f"(?:{p})" for p in patterns)), F.lit(False))
 
 
-def char_grams(text: Column, max_chars: int = 280) -> Column:
-    """Character 1- to 3-grams of the letter runs in the first ``max_chars`` code points.
+def letter_runs(text: Column, max_chars: int | None = None) -> Column:
+    """The letter runs of a text, or of its first ``max_chars`` code points."""
+    text = F.coalesce(text, F.lit(""))
+    return F.regexp_extract_all(F.substring(text, 1, max_chars) if max_chars else text, F.lit(WORD_PATTERN), 0)
+
+
+def char_grams(words: Column) -> Column:
+    """Character 1- to 3-grams of an array of letter runs.
 
     Each run is padded with one space per side; every substring of length 1-3
     of a padded run is a gram, except a lone space. Repeats are kept. Lengths
     and substrings count code points, so letters outside the basic plane are
     one character.
     """
-    words = F.regexp_extract_all(F.substring(F.coalesce(text, F.lit("")), 1, max_chars),
-                                 F.lit(WORD_PATTERN), 0)
     padded = F.transform(words, lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
     grams = F.flatten(F.transform(padded, lambda w: F.flatten(F.transform(
         F.array(F.lit(1), F.lit(2), F.lit(3)),

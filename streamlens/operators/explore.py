@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import matches_terms
@@ -25,12 +25,17 @@ def top_values(docs: DataFrame, field: str, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col(field).asc()], k).select("position", field, "n")
 
 
+def matches(terms: Sequence[str], start: str, end: str, time_col: str = "created_at") -> Column:
+    """Whether a row's text holds any of the terms and ``start <= time < end``."""
+    return (matches_terms(F.col("text"), terms)
+            & (F.col(time_col) >= F.lit(start).cast("timestamp"))
+            & (F.col(time_col) < F.lit(end).cast("timestamp")))
+
+
 def search(docs: DataFrame, terms: Sequence[str], start: str, end: str, k: int = 20,
            time_col: str = "created_at") -> DataFrame:
     """Newest ``k`` documents matching ``terms`` with ``start <= time < end``."""
-    hits = docs.filter(matches_terms(F.col("text"), terms)
-                       & (F.col(time_col) >= F.lit(start).cast("timestamp"))
-                       & (F.col(time_col) < F.lit(end).cast("timestamp")))
+    hits = docs.filter(matches(terms, start, end, time_col))
     return top_k(hits, [F.col(time_col).desc(), F.col("doc_id").asc()], k) \
         .select("position", "doc_id", "user", "text", F.col(time_col).alias("created_at"))
 

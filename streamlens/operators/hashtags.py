@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import matches_terms, status_hashtags
+from streamlens.functions.text import matches_terms
 from streamlens.schemas import MESSAGE_COORDINATES
 
 
@@ -21,21 +21,18 @@ def track(posts_df: DataFrame, terms: Sequence[str]) -> DataFrame:
     return posts_df.filter(matches_terms(F.col("text"), terms))
 
 
-def with_tags(posts_df: DataFrame) -> DataFrame:
-    """Add ``tags``: the post's lower-cased hashtags in order (needs ``entities``)."""
-    return posts_df.withColumn("tags", status_hashtags(F.col("entities"), F.col("text")))
-
-
 def explode_tags(posts_df: DataFrame, keep: Sequence[str] = MESSAGE_COORDINATES) -> DataFrame:
     """One row per hashtag occurrence: ``keep`` columns, position (0-based) and tag."""
-    tagged = posts_df.select(*keep, status_hashtags(F.col("entities"), F.col("text")).alias("tags"))
-    return tagged.select(*keep, F.posexplode("tags").alias("position", "tag"))
+    return posts_df.select(*keep, F.posexplode("tags").alias("position", "tag"))
 
 
 def co_tags(posts_df: DataFrame, terms: Sequence[str], excluded: Sequence[str],
             keep: Sequence[str] = ()) -> DataFrame:
     """Hashtag occurrences on posts tracking ``terms``, without the ``excluded`` tags."""
-    occ = explode_tags(track(posts_df, terms), keep)
+    return without_tags(explode_tags(track(posts_df, terms), keep), excluded)
+
+
+def without_tags(occ: DataFrame, excluded: Sequence[str]) -> DataFrame:
     excluded_lower = [t.lower() for t in excluded]
     return occ.filter(~F.col("tag").isin(excluded_lower)) if excluded_lower else occ
 
@@ -59,7 +56,7 @@ def cooccurrence(posts_df: DataFrame) -> DataFrame:
     Pairs are formed inside each post's own distinct tag set with array
     functions, so no join is needed; counting is aggregated map-side first.
     """
-    tags = F.array_sort(F.array_distinct(status_hashtags(F.col("entities"), F.col("text"))))
+    tags = F.array_sort(F.array_distinct("tags"))
     per_post = posts_df.select(tags.alias("tags")).filter(F.size("tags") >= 2)
     pairs = per_post.select(F.explode(F.flatten(F.transform(
         F.sequence(F.lit(1), F.size("tags") - 1),
@@ -86,25 +83,22 @@ def top_per_group(counts: DataFrame, group_col: str, k: int, value_col: str = "t
 def heavy_hitters(occurrences: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Tags holding at least ``min_share`` of all occurrences, with their counts.
 
-    Counts are exact (so within any error allowance); the total is a scalar
-    subquery, so no data is gathered in one place.
+    Counts are exact (so within any error allowance); their total is a scalar
+    subquery over the same counts, so no data is gathered in one place.
     """
     counts = tag_counts(occurrences)
-    total = occurrences.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     return (counts.filter(F.col("n") >= F.lit(min_share) * total)
             .select("tag", F.col("n").alias("n_est")))
 
 
 def user_activity(posts_df: DataFrame) -> DataFrame:
     """Per user name: posts, first and last creation time, distinct tags and languages."""
-    per_user = posts_df.groupBy("user").agg(
-        F.count(F.lit(1)).alias("n_posts"),
+    # One row without a tag stands for the post itself, so one aggregation counts both.
+    tags = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("tags"))).alias("tag")
+    return (posts_df.select("user", "created_at", "language", tags).groupBy("user").agg(
+        F.count_if(F.col("tag").isNull()).alias("n_posts"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
-        F.count_distinct("language").alias("n_languages"),
-    )
-    tags = (explode_tags(posts_df, ["user"]).select("user", "tag").distinct()
-            .groupBy("user").agg(F.count(F.lit(1)).alias("n_tags")))
-    return (per_user.join(tags, "user", "left")
-            .select("user", "n_posts", "first_created", "last_created",
-                    F.coalesce("n_tags", F.lit(0)).cast("bigint").alias("n_tags"), "n_languages"))
+        F.count_distinct("tag").alias("n_tags"),
+        F.count_distinct("language").alias("n_languages")))

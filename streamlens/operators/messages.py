@@ -15,49 +15,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.messages import (
-    CONTROL_MEMBER, KIND_CONTROL, KIND_POST, KIND_REJECT, decode_status, message_kind, status_columns,
+    CONTROL_MEMBER, KIND_CONTROL, KIND_POST, KIND_REJECT, checked_members, decode_status, message_kind, status_columns,
 )
 from streamlens.schemas import MESSAGE_COORDINATES, POST_COLUMNS
 
 
-def spread_by_coordinates(raw: DataFrame) -> DataFrame:
-    """Hash-partition a batch input on the coordinates when it has few splits.
-
-    Decoding normally runs in the scan tasks, before the de-duplicating
-    shuffle. An input with fewer splits than the cluster has task slots would
-    leave most slots idle, so it is partitioned on the coordinates first; the
-    later de-duplication reuses that partitioning and adds no exchange.
-    """
-    if raw.isStreaming:
-        return raw
-    slots = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= slots:
-        return raw
-    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return raw.repartition(max(n, slots), *MESSAGE_COORDINATES)
-
-
 def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool = True) -> DataFrame:
     """One row per message with its kind and decoded status fields.
 
     Output: coordinates, received_at, value, kind, reason (reject reason or
-    null), status_id, user, text, created_at, language, entities. Columns a
-    caller does not select are pruned by the optimizer, JSON fields included.
-    On a stream, apply a watermark before calling so de-duplication state is
-    bounded.
+    null), status_id, user, text, created_at, language, tags (lower-cased hashtags). Columns a
+    caller does not select are pruned by the optimizer. With ``dedupe=False`` the
+    caller can filter first and drop repeated messages afterwards with ``unique``.
     """
-    if dedupe:
-        raw = spread_by_coordinates(raw)
-    status = decode_status(F.col("value")).alias("status")
-    decoded = raw.select(*MESSAGE_COORDINATES, "received_at", "value", status)
-    cols = status_columns(F.col("value"), F.col("status"))
+    carried = [*MESSAGE_COORDINATES, "received_at", "value"]
+    parsed = raw.select(*carried, decode_status(F.col("value")).alias("status"))
+    decoded = parsed.select(*carried, "status", checked_members(F.col("value"), F.col("status")).alias("m"))
+    cols = status_columns(F.col("status"), F.col("m"))
     out = decoded.select(
-        *MESSAGE_COORDINATES, "received_at", "value",
-        message_kind(F.col("value"), cols["has_limit"], cols["reason"], control).alias("kind"),
-        *[c.alias(n) for n, c in cols.items() if n not in ("is_object", "has_limit")],
+        *carried,
+        message_kind(F.col("value"), F.col("m.has_limit"), cols["reason"], control).alias("kind"),
+        *[c.alias(n) for n, c in cols.items()],
     )
     out = out.withColumn("reason", F.when(F.col("kind") == KIND_REJECT, F.col("reason")))
-    return out.dropDuplicates(MESSAGE_COORDINATES) if dedupe else out
+    return unique(out) if dedupe else out
+
+
+def unique(rows: DataFrame) -> DataFrame:
+    """One row per message; all copies of a message are equal."""
+    return rows.dropDuplicates(MESSAGE_COORDINATES)
 
 
 def route(messages: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.messages import CONTROL_MEMBER, CONTROL_SUBSTRING
+from streamlens.functions.text import matches_terms
 from streamlens.operators import delimited, documents, explore, graph, hashtags, language, messages
 from streamlens.operators.ranking import top_k, with_positions
 from streamlens.schemas import MESSAGE_COORDINATES
@@ -22,6 +23,8 @@ DAY_FILES = "pagecounts-20260305-*"
 SEARCH_TERMS = ("#election",)
 SEARCH_RANGE = ("2026-03-04 00:00:00", "2026-03-05 00:00:00")
 HELD_OUT_MODULUS = 5
+#: Language reports look at the start of a post only.
+PROFILED_CHARS = 280
 
 
 # --- shared inputs ----------------------------------------------------------------
@@ -31,16 +34,27 @@ def decoded(spark: SparkSession, tables_dir: str, control: str = CONTROL_MEMBER)
     return messages.decode_messages(read_raw_messages(spark, tables_dir), control)
 
 
-def post_frame(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
-    return messages.posts(decoded(spark, tables_dir), extra)
+def post_frame(spark: SparkSession, tables_dir: str, extra: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+    """Posts, each once. ``where`` is applied before repeated messages are dropped, so only what it keeps is shuffled."""
+    prepare(spark)
+    rows = messages.posts(messages.decode_messages(read_raw_messages(spark, tables_dir), dedupe=False), extra)
+    return messages.unique(rows if where is None else rows.filter(where))
+
+
+def tagged_posts(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return post_frame(spark, tables_dir, ["tags"], where)
 
 
-def tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return post_frame(spark, tables_dir, ["entities"])
+def tags_beside(spark: SparkSession, tables_dir: str, terms: Sequence[str], excluded: Sequence[str],
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Hashtag occurrences on posts tracking ``terms``, without the ``excluded`` tags."""
+    tracked = tagged_posts(spark, tables_dir, matches_terms(F.col("text"), terms))
+    return hashtags.without_tags(hashtags.explode_tags(tracked, keep), excluded)
 
 
-def documents_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.latest_documents(post_frame(spark, tables_dir)).select(
+def documents_frame(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """Search documents; ``where`` may use what a document's id is made of: user, text and created_at."""
+    return documents.latest_documents(post_frame(spark, tables_dir, where=where)).select(
         "doc_id", "user", "text", "created_at", "language", "json")
 
 
@@ -106,7 +120,7 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str,
 
 def track_filter(spark: SparkSession, tables_dir: str, terms: Sequence[str] = TRACKED) -> DataFrame:
     """Posts matching any tracked term."""
-    return hashtags.track(post_frame(spark, tables_dir), terms).select(
+    return post_frame(spark, tables_dir, where=matches_terms(F.col("text"), terms)).select(
         *MESSAGE_COORDINATES, "user", "text", "created_at", "language")
 
 
@@ -118,13 +132,13 @@ def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_counts(spark: SparkSession, tables_dir: str, terms: Sequence[str] = TRACKED,
                    excluded: Sequence[str] = EXCLUDED) -> DataFrame:
     """Other hashtags on posts tracking #android, counted over all posts."""
-    return hashtags.tag_counts(hashtags.co_tags(tagged_posts(spark, tables_dir), terms, excluded))
+    return hashtags.tag_counts(tags_beside(spark, tables_dir, terms, excluded))
 
 
 def hashtag_trends(spark: SparkSession, tables_dir: str, terms: Sequence[str] = TRACKED,
                    excluded: Sequence[str] = EXCLUDED, width: str = "1 hour") -> DataFrame:
     """Hourly counts of the hashtags alongside #android, on creation time."""
-    occ = hashtags.co_tags(tagged_posts(spark, tables_dir), terms, excluded, ["created_at"])
+    occ = tags_beside(spark, tables_dir, terms, excluded, ["created_at"])
     return hashtags.windowed_tag_counts(occ, "created_at", width)
 
 
@@ -218,7 +232,8 @@ def post_top_languages(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def post_search(spark: SparkSession, tables_dir: str, terms: Sequence[str] = SEARCH_TERMS,
                 start: str = SEARCH_RANGE[0], end: str = SEARCH_RANGE[1], k: int = 20) -> DataFrame:
     """Newest documents matching terms in a half-open time range."""
-    return explore.search(documents_frame(spark, tables_dir), terms, start, end, k)
+    hits = documents_frame(spark, tables_dir, explore.matches(terms, start, end))
+    return explore.search(hits, terms, start, end, k)
 
 
 def hourly_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +255,7 @@ def profile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles trained on posts and their supplied labels."""
-    return language.train_profiles(post_frame(spark, tables_dir))
+    return language.train_profiles(post_frame(spark, tables_dir), max_chars=PROFILED_CHARS)
 
 
 def profile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +266,7 @@ def profile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most likely language of every post under the given profiles."""
     return language.detect(post_frame(spark, tables_dir), profile_model(spark, tables_dir),
-                           MESSAGE_COORDINATES)
+                           MESSAGE_COORDINATES, max_chars=PROFILED_CHARS)
 
 
 def detect_language_trained(spark: SparkSession, tables_dir: str,
@@ -259,12 +274,10 @@ def detect_language_trained(spark: SparkSession, tables_dir: str,
     """Held-out posts (status_id % modulus == 0) labelled by profiles trained on the rest."""
     p = post_frame(spark, tables_dir).filter(F.col("status_id").isNotNull())
     held = F.pmod(F.col("status_id"), F.lit(modulus)) == 0
-    model = language.train_profiles(p.filter(~held))
-    test = p.filter(held)
-    scored = language.detect(test, model, MESSAGE_COORDINATES)
-    return (test.select(*MESSAGE_COORDINATES, F.col("language").alias("supplied"))
-            .join(scored, MESSAGE_COORDINATES)
-            .select(*MESSAGE_COORDINATES, "supplied", F.col("language").alias("detected"), "score"))
+    model = language.train_profiles(p.filter(~held), max_chars=PROFILED_CHARS)
+    test = p.filter(held).withColumnRenamed("language", "supplied")
+    scored = language.detect(test, model, MESSAGE_COORDINATES, max_chars=PROFILED_CHARS, keep=["supplied"])
+    return scored.select(*MESSAGE_COORDINATES, "supplied", F.col("language").alias("detected"), "score")
 
 
 def language_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +293,7 @@ def language_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose supplied language differs from the detected one."""
     p = post_frame(spark, tables_dir)
-    scored = language.detect(p, profile_model(spark, tables_dir), MESSAGE_COORDINATES)
+    scored = language.detect(p, profile_model(spark, tables_dir), MESSAGE_COORDINATES, max_chars=PROFILED_CHARS)
     return (p.join(scored.withColumnRenamed("language", "detected"), MESSAGE_COORDINATES)
             .filter(F.col("language") != F.col("detected"))
             .select(*MESSAGE_COORDINATES, "user", "text", F.col("language").alias("supplied"), "detected"))
@@ -289,7 +302,7 @@ def label_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_hashtags_per_language(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent hashtags per detected language."""
     p = tagged_posts(spark, tables_dir)
-    scored = language.detect(p, profile_model(spark, tables_dir), MESSAGE_COORDINATES)
+    scored = language.detect(p, profile_model(spark, tables_dir), MESSAGE_COORDINATES, max_chars=PROFILED_CHARS)
     occ = hashtags.explode_tags(p).join(scored, MESSAGE_COORDINATES)
     counts = occ.groupBy("language", "tag").agg(F.count(F.lit(1)).alias("n"))
     return hashtags.top_per_group(counts, "language", k)

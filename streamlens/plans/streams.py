@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.plans.batch import EXCLUDED, SEARCH_TERMS, TRACKED, profile_model
+from streamlens.plans.batch import EXCLUDED, PROFILED_CHARS, SEARCH_TERMS, TRACKED, profile_model
 from streamlens.session import prepare, run_dir
 from streamlens.sinks.documents import DocumentIndex
 from streamlens.sinks.keyed import KeyedTable
@@ -96,7 +96,7 @@ def detect_and_index(spark: SparkSession, tables_dir: str, terms: Sequence[str]
     root = run_dir(spark, "detect")
     index = DocumentIndex(spark, f"{root}/index")
     _await(jobs.start_detect_and_index(message_stream(spark, tables_dir), profile_model(spark, tables_dir),
-                                       index, f"{root}/checkpoint", terms, REPLAY))
+                                       index, f"{root}/checkpoint", terms, REPLAY, max_chars=PROFILED_CHARS))
     docs = index.read()
     return docs.select("doc_id", "json",
                        F.get_json_object("json", "$.language").alias("language"))

@@ -14,23 +14,6 @@ RAW_MESSAGE = T.StructType([
 
 MESSAGE_COORDINATES = ["topic", "partition_id", "msg_offset"]
 
-CORRUPT_FIELD = "_corrupt"
-
-# The fields of a raw status that the jobs read. Scalars are read as strings so
-# that a number in an unexpected place never invalidates the whole object.
-STATUS = T.StructType([
-    T.StructField("created_at", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("user", T.StructType([T.StructField("name", T.StringType())])),
-    T.StructField("entities", T.StructType([
-        T.StructField("hashtags", T.ArrayType(T.StructType([T.StructField("text", T.StringType())]))),
-    ])),
-    T.StructField("limit", T.StringType()),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
-
 POST_COLUMNS = ["topic", "partition_id", "msg_offset", "received_at", "status_id",
                 "user", "text", "created_at", "language"]
 
@@ -51,10 +34,3 @@ PROFILE = T.StructType([
     T.StructField("n_words", T.ArrayType(T.LongType())),
     T.StructField("name", T.StringType()),
 ])
-
-# Text files read line by line, with the file they came from.
-TEXT_LINE = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("value", T.StringType()),
-])

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.schemas import RAW_MESSAGE
+from streamlens.schemas import MESSAGE_COORDINATES, RAW_MESSAGE
+
+INPUT_PARTITIONS = "streamlens.input.partitions"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,9 +22,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed message-bus records with the declared column types."""
+    """Landed message-bus records with the declared column types.
+
+    Decoding runs in the scan's tasks. Where a table has few large row groups, the
+    session setting ``streamlens.input.partitions`` spreads its rows first, by message.
+    """
     df = read_table(spark, tables_dir, "raw_messages")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_MESSAGE.fields])
+    rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_MESSAGE.fields])
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return rows.repartition(int(partitions), *MESSAGE_COORDINATES) if partitions else rows
 
 
 def kafka_records(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.functions.messages import KIND_POST, is_json_object, decode_status
+from streamlens.functions.messages import decode_status, is_json_object, string_member
 from streamlens.functions.text import matches_terms
 from streamlens.operators import documents, language, messages
 from streamlens.schemas import MESSAGE_COORDINATES, POST_COLUMNS
@@ -125,15 +125,15 @@ def start_document_sink(stream: DataFrame, index: DocumentIndex, checkpoint: str
 
 def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentIndex, checkpoint: str,
                            terms: Sequence[str] = ("#election",), trigger: dict = {"processingTime": "5 seconds"},
-                           show_rows: int = 20) -> StreamingQuery:
+                           show_rows: int = 20, max_chars: int | None = None) -> StreamingQuery:
     """Statuses tracking ``terms`` labelled with a detected language, then indexed.
 
     A status qualifies when created_at, user.name and text are valid; its
     supplied language is ignored. The model is weighted and materialised once
-    and reused by every batch.
+    and reused by every batch; ``max_chars`` limits detection to the start of a text.
     """
     index.create_if_absent()
-    weights = language.checked_broadcast(language.weighted_model(model))
+    weights = language.wide_model(language.weighted_model(model))
     msgs = unique_stream_messages(stream)
     valid = (msgs.filter(F.col("created_at").isNotNull() & F.col("user").isNotNull()
                          & F.col("text").isNotNull() & ~F.col("kind").eqNullSafe("control"))
@@ -143,7 +143,7 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            labels = language.detect(batch, weights, MESSAGE_COORDINATES, weighted=True)
+            labels = language.detect(batch, weights, MESSAGE_COORDINATES, max_chars=max_chars, weighted=True)
             labelled = batch.join(labels, MESSAGE_COORDINATES)
             docs = documents.latest_documents(labelled)
             if show_rows:
@@ -173,7 +173,7 @@ def start_hashtag_windows(stream: DataFrame, out_dir: str, late_dir: str, checkp
     occ = tracked_occurrences(unique_stream_posts_by_creation(stream, delay), terms, excluded, width)
     counts = count_windows(occ.filter(on_time(lateness)), "created_at", width, ["tag"])
     q1 = start_windowed_counts(counts, out_dir, checkpoint + "/windows", trigger)
-    every = tracked_occurrences(messages.posts(unique_stream_messages(stream), ["entities"]), terms, excluded, width)
+    every = tracked_occurrences(messages.posts(unique_stream_messages(stream), ["tags"]), terms, excluded, width)
     late = every.filter(~on_time(lateness)).select(
         *MESSAGE_COORDINATES, "position", "tag", "window_start", "received_at")
     q2 = (late.writeStream.format("parquet").option("path", late_dir)
@@ -202,7 +202,7 @@ def start_arrival_batches(stream: DataFrame, out_dir: str, checkpoint: str,
     ``show_rows`` counts of each emitted batch are printed.
     """
     msgs = unique_stream_messages(stream.withWatermark("received_at", delay))
-    occ = tracked_occurrences(messages.posts(msgs, ["entities"]), terms, excluded, "1 hour")
+    occ = tracked_occurrences(messages.posts(msgs, ["tags"]), terms, excluded, "1 hour")
     counts = (count_windows(occ, "received_at", batch_width, ["tag"])
               .select(F.col("window_start").alias("batch_start"), "tag", "n"))
     return start_windowed_counts(counts, out_dir, checkpoint, trigger, show_rows=show_rows)
@@ -250,8 +250,8 @@ def start_relay(stream: DataFrame, terms: Sequence[str], sink: TopicSink, checkp
     msgs = stream.dropDuplicates(MESSAGE_COORDINATES)
     status = decode_status(F.col("value"))
     qualifying = (msgs.select("value", status.alias("s"))
-                  .filter(is_json_object(F.col("value"), F.col("s")) & F.col("s.text").isNotNull()
-                          & matches_terms(F.col("s.text"), terms)))
+                  .filter(is_json_object(F.col("value"), F.col("s"))
+                          & matches_terms(string_member(F.col("s"), "text"), terms)))
     return sink.start(qualifying.select("value"), checkpoint, trigger)
 
 

@@ -56,7 +56,7 @@ def test_ingest_and_windows_survive_restarts(spark, data_root):
     # A window is emitted once: no (window, tag) twice across batches.
     assert emitted.groupBy("window_start", "tag").count().filter("count > 1").count() == 0
     final = emitted.unionByName(open_windows(spark, f"{root}/ckpt-win/windows", ["tag"]).select(*emitted.columns))
-    occ = hashtags.co_tags(messages.posts(batch.decoded(spark, tables_dir), ["entities"]), ["#android"],
+    occ = hashtags.co_tags(messages.posts(batch.decoded(spark, tables_dir), ["tags"]), ["#android"],
                            ["android"], ["created_at", "received_at"])
     w = F.window("created_at", "1 hour")
     on_time = F.col("received_at") < w.end + F.expr("INTERVAL 10 minutes")

@@ -8,6 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from streamlens.functions.messages import CONTROL_SUBSTRING
+from streamlens.functions.text import status_hashtags
 from streamlens.operators import delimited, documents, hashtags, language, messages
 from streamlens.operators.ranking import with_positions
 from streamlens.session import prepare
@@ -54,9 +55,30 @@ def test_reject_reasons_and_parsed_time(spark):
     assert post.user == "Zoé"
 
 
+@pytest.mark.parametrize(("value", "reason"), [
+    # Made-up statuses with members of unexpected types, and text around the object.
+    ('{"created_at":"%s","id":7,"user":{"name":"A"},"text":"t","lang":"en"}', None),
+    ('{"created_at":"%s","id":"7","user":{"name":"A"},"text":"t","text":"u","lang":""}', None),
+    ('{"created_at":1,"user":{"name":"A"},"text":"t","lang":"en"}', "missing_field"),
+    ('{"created_at":"%s","user":{"name":"A"},"text":5,"lang":"en"}', "missing_field"),
+    ('{"created_at":"%s","user":{"name":"A"},"text":{"a":1},"lang":"en"}', "missing_field"),
+    ('{"created_at":"%s","user":{"name":"A"},"text":"t","lang":true}', "missing_field"),
+    ('{"created_at":"%s","user":{"name":1},"text":"t","lang":"en"}', "missing_field"),
+    ('{"created_at":"%s","user":"A","text":"t","lang":"en"}', "missing_field"),
+    ('{"created_at":"%s","user":{"name":"A"},"text":"t","lang":"en"} junk', "bad_json"),
+    ('{"created_at":"%s","user":{"name":"A"},"text":"t","lang":"en"},{}', "bad_json"),
+    ('[{"created_at":"%s","user":{"name":"A"},"text":"t","lang":"en"}]', "bad_json"),
+])
+def test_member_types(spark, value, reason):
+    prepare(spark)
+    row = messages.decode_messages(_raw(spark, [value.replace("%s", "Mon Jan 01 10:26:01 +0000 2024")])).first()
+    assert (row.kind, row.reason) == (("reject", reason) if reason else ("post", None))
+    assert row.status_id == (7 if '"id":7' in value else None)
+
+
 def test_other_hashtags_on_android_posts(spark):
     prepare(spark)
-    p = messages.posts(messages.decode_messages(_raw(spark, MESSAGES)), ["entities"])
+    p = messages.posts(messages.decode_messages(_raw(spark, MESSAGES)), ["tags"])
     counts = {r.tag: r.n for r in hashtags.tag_counts(hashtags.co_tags(p, ["#android"], ["android"])).collect()}
     assert counts == {"spark": 2, "été": 1}
 
@@ -89,7 +111,7 @@ def _tags_python(text):
 ])
 def test_text_hashtags_match_rule(spark, text):
     df = spark.createDataFrame([(text, None)], "text string, entities struct<hashtags:array<struct<text:string>>>")
-    got = df.select(hashtags.status_hashtags(F.col("entities"), F.col("text")).alias("t")).first().t
+    got = df.select(status_hashtags(F.col("entities"), F.col("text")).alias("t")).first().t
     assert got == _tags_python(text)
 
 
@@ -172,7 +194,7 @@ def test_profile_detection_matches_brute_force(spark):
     model = load_profiles(prof)
     texts = ["aa", "bb", "a b", "123", "", "Ab bA", "🎉 emoji a", "x" * 500 + " a"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    got = {r.id: (r.language, r.score) for r in language.detect(df, model, ["id"]).collect()}
+    got = {r.id: (r.language, r.score) for r in language.detect(df, model, ["id"], max_chars=280).collect()}
     pm = {}
     for p in PROFILES:
         d = json.loads(p)
@@ -180,6 +202,8 @@ def test_profile_detection_matches_brute_force(spark):
     for i, t in enumerate(texts):
         assert got[i] == _detect_python(t, pm), t
     assert [got[i][0] for i in range(4)] == ["xa", "xb", "xa", "und"]
+    # By default the whole text counts, to its last word.
+    assert language.detect(df.filter("id = 7"), model, ["id"]).first().language == "xa"
 
 
 def test_training_and_export_round_trip(spark):
