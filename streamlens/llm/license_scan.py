@@ -1,13 +1,16 @@
 """Find licence texts and notices in documents.
 
-Templates and documents are reduced to winnowed fingerprints. An inverted index from
-fingerprint to template places picks candidates, and a banded alignment of the template
-with the words around a candidate tells how much of it is there, and where.
+An inverted index picks candidates, and an alignment of the template with the words around
+a candidate tells how much of it is there, and where. Long templates are indexed by winnowed
+fingerprints. Short ones are indexed by single words, one more than may be missing, so that
+every text with enough of the template has one of them.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.words import LOWER_ASCII, shingles, word_hashes
 
-#: Words of a fingerprint, and fingerprints of which the least is kept: runs of 5 equal words always meet.
-GRAM, WINDOW = 3, 3
-#: Words that may be added or missing before the alignment loses the template.
+#: Words of a fingerprint, and fingerprints of which the least is kept: runs of 4 equal words always meet.
+GRAM, WINDOW = 3, 2
+#: Least number of words that may be added or missing before the alignment loses the template.
 BAND = 8
 #: Least share of a template's words that must be found.
 MIN_COVERAGE = 0.8
@@ -72,67 +75,105 @@ def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[at], at
 
 
-def align(template: list[int], words: list[int], shift: int) -> tuple[int, int, int]:
+def align(places: dict[int, int], backward: dict[int, int], size: int, words: list[int]) -> tuple[int, int, int]:
     """Most template words found in order in ``words``, and the first and end word of that match.
 
-    Template word ``i`` may stand up to ``BAND`` places from word ``i + shift``. Among equally
-    good alignments the shortest stretch of words wins.
+    ``places`` has the template places of each word as bits, ``backward`` the same from its end.
     """
-    best = (0, 0, 0)
-    row: dict[int, tuple[int, int]] = {}  # end of the match -> words found, its first word
-    for i, wanted in enumerate(template):
-        top = (0, 0)
-        new: dict[int, tuple[int, int]] = {}
-        for at in range(max(0, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
-            if at - 1 in row:
-                top = max(top, row[at - 1])
-            if words[at] == wanted:
-                new[at] = (top[0] + 1, top[1] if top[0] else at)
-                best = max(best, (*new[at], at), key=lambda b: (b[0], b[1] - b[2]))
-        for at, value in new.items():
-            row[at] = max(row.get(at, (0, 0)), value)
-        low = i + shift - BAND - 1
-        if low in row:  # keep what leaves the band within reach
-            row[low + 1] = max(row.get(low + 1, (0, 0)), row.pop(low))
-    return best[0], best[1], best[2] + 1 if best[0] else 0
+
+    def grown(bits: dict[int, int], row: list[int]) -> list[int]:
+        left, found, counts = (1 << size) - 1, 0, []
+        for word in row:
+            if word in bits:  # longest common subsequence, a row of the table at once
+                equal = left & bits[word]
+                left = ((left + equal) | (left - equal)) & ((1 << size) - 1)
+                found = size - left.bit_count()
+            counts.append(found)
+        return counts
+
+    counts = grown(places, words)
+    if not counts or not counts[-1]:
+        return 0, 0, 0
+    end = counts.index(counts[-1]) + 1
+    return counts[-1], end - 1 - grown(backward, words[:end][::-1]).index(counts[-1]), end
+
+
+class Template:
+    """Words of a licence text, and how to find and align it."""
+
+    def __init__(self, text: str, min_coverage: float):
+        self.words = word_hashes(text.encode().translate(_SPACED).split())
+        self.size = len(self.words)
+        self.least = max(1, math.ceil(min_coverage * self.size - 1e-9))
+        self.band = max(BAND, self.size // 64)
+        self.places: dict[int, int] = {}
+        self.backward: dict[int, int] = {}
+        for at, word in enumerate(self.words.tolist()):
+            self.places[word] = self.places.get(word, 0) | 1 << at
+            self.backward[word] = self.backward.get(word, 0) | 1 << (self.size - 1 - at)
+        # Missing and added words break the text into runs; those of 4 words and more share fingerprints.
+        runs = self.size - self.least + self.band + 1
+        #: Fingerprints that a match has at least; short templates can't be sure of any.
+        self.shared = (self.least - (GRAM + WINDOW - 2) * runs) // WINDOW
+
+    def keys(self, text: str) -> list[tuple[int, int]]:
+        """Words that the index has for a short template, with their places: the longest ones."""
+        lengths = [len(word) for word in text.encode().translate(_SPACED).split()]
+        longest = sorted(range(self.size), key=lambda at: -lengths[at])
+        return [(int(self.words[at]), at) for at in longest[: self.size - self.least + 1]]
 
 
 class LicenseIndex:
-    """Inverted index of template fingerprints."""
+    """Inverted index of template words and fingerprints."""
 
     def __init__(self, templates: dict[str, list[str]], min_coverage: float):
-        self.min_coverage = min_coverage
         self.names = [(name, number) for name, texts in templates.items() for number in range(len(texts))]
-        self.words = [word_hashes(t.encode().translate(_SPACED).split()) for texts in templates.values() for t in texts]
-        self.places: dict[int, list[tuple[int, int]]] = {}
-        for number, words in enumerate(self.words):
-            for value, at in zip(*fingerprints(words), strict=True):
-                self.places.setdefault(int(value), []).append((number, int(at)))
-        self.values = np.array(sorted(self.places), np.uint64)
+        self.templates = [Template(text, min_coverage) for texts in templates.values() for text in texts]
+        self.by_word: dict[int, list[tuple[int, int]]] = {}
+        self.by_print: dict[int, list[tuple[int, int]]] = {}
+        for number, (template, text) in enumerate(zip(self.templates, (t for texts in templates.values() for t in texts), strict=True)):
+            if template.shared > 0:
+                for value, at in zip(*fingerprints(template.words), strict=True):
+                    self.by_print.setdefault(int(value), []).append((number, int(at)))
+            else:
+                for value, at in template.keys(text):
+                    self.by_word.setdefault(value, []).append((number, at))
+        self.word_values, self.print_values = (np.array(sorted(index), np.uint64) for index in (self.by_word, self.by_print))
+
+    def candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
+        """Templates that may be there, each with the first and end word of the stretch to align."""
+        found = set()
+        places = np.flatnonzero(_among(hashes, self.word_values))
+        for value, place in zip(hashes[places].tolist(), places.tolist(), strict=True):
+            for number, at in self.by_word[value]:
+                template = self.templates[number]
+                found.add((number, max(0, place - at - template.band), place - at + template.size + template.band))
+        values, places = fingerprints(hashes)
+        hits = _among(values, self.print_values)
+        shifts: Counter[tuple[int, int]] = Counter()
+        for value, place in zip(values[hits].tolist(), places[hits].tolist(), strict=True):
+            shifts.update({(number, (place - at) // self.templates[number].band) for number, at in self.by_print[value]})
+        for (number, shift), n in shifts.items():
+            template = self.templates[number]
+            if 3 * n >= template.shared:  # a match spreads over three neighbouring shifts at most
+                found.add((number, max(0, (shift - 1) * template.band), (shift + 2) * template.band + template.size))
+        return found
 
     def find(self, text: bytes) -> list[dict]:
         """Matches in order of their place; of overlapping ones, the one with most words found."""
         hashes = word_hashes(text.translate(_SPACED).split())
-        values, places = fingerprints(hashes)
-        hits = np.isin(values, self.values)
-        tried: set[tuple[int, int]] = set()
-        matches = []
-        for value, place in zip(values[hits].tolist(), places[hits].tolist(), strict=True):
-            for number, at in self.places[value]:
-                band = (number, (place - at) // (BAND // 2))
-                if band in tried:
-                    continue
-                tried.add(band)
-                template = self.words[number]
-                low = max(0, place - at - BAND)
-                near = hashes[low : place - at + len(template) + BAND]
-                found, first, end = align(template.tolist(), near.tolist(), place - at - low)
-                if found >= self.min_coverage * len(template):
-                    matches.append((found, -(low + first), low + end, number))
+        matches = set()
+        for number, low, high in self.candidates(hashes):
+            template, near = self.templates[number], hashes[low:high].tolist()
+            if len(near) < template.least:
+                continue
+            found, first, end = align(template.places, template.backward, template.size, near)
+            if found >= template.least:
+                matches.add((-found, template.size, number, low + first, low + end))
         chosen: list[tuple[int, int, int, int]] = []
-        for found, first, end, number in sorted(matches, reverse=True):
-            if all(end <= other[0] or -first >= other[1] for other in chosen):
-                chosen.append((-first, end, found, number))
+        for found, _, number, first, end in sorted(matches):
+            if all(end <= other[0] or first >= other[1] for other in chosen):
+                chosen.append((first, end, -found, number))
         if not chosen:
             return []
         spans = [m.span() for m in _WORD.finditer(text)]
@@ -141,10 +182,17 @@ class LicenseIndex:
             (a, _), (_, b) = spans[first], spans[end - 1]
             start, matched = len(text[:a].decode()), text[a:b].decode()
             name, template = self.names[number]
-            rows.append({"license": name, "template": template, "coverage": found / len(self.words[number]), "start": start, "end": start + len(matched), "matched": matched})
+            rows.append({"license": name, "template": template, "coverage": found / self.templates[number].size, "start": start, "end": start + len(matched), "matched": matched})
         return rows
 
 
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which values are in ``wanted``, a sorted array."""
+    if not len(wanted):
+        return np.zeros(len(values), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
+
+
 def find_licenses(
     docs: DataFrame, *, text_col: str = "text", templates: dict[str, list[str]] = TEMPLATES, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:

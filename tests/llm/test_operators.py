@@ -201,6 +201,13 @@ def test_licenses_are_found_despite_small_changes():
     assert index.find(b"the license of words is not a licence") == [] == index.find(b"")
 
 
+def test_short_notices_are_found_at_the_stated_coverage():
+    index = license_scan.LicenseIndex({"MIT": ["Released under the MIT License."]}, 0.8)
+    for text in ("Released under an MIT License", "under the MIT License", "Released, as is all, under our MIT and only License"):
+        assert [f["coverage"] for f in index.find(f"Words before. {text}, and after".encode())] == [0.8]
+    assert index.find(b"Released by the MIT press") == []
+
+
 def test_languages_of_held_out_pages(spark):
     rng = random.Random(9)
     vocabulary = {"en": "the of and house water street".split(), "fr": "le de et maison eau rue où".split()}
