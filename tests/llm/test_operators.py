@@ -208,6 +208,34 @@ def test_short_notices_are_found_at_the_stated_coverage():
     assert index.find(b"Released by the MIT press") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License", "GPL-2.0"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"),
+        ("This is subject to the terms of the Mozilla Public License, v. 2.0", "MPL-2.0"),
+        ("Released under the BSD 2-Clause License", "BSD-2-Clause"),
+        ("Released under the GPLv3", "GPL-3.0"),
+        ("// SPDX-License-Identifier: ISC", "ISC"),
+    ],
+)
+def test_licenses_are_told_apart(text, name):
+    assert [f["license"] for f in license_scan.LicenseIndex(license_scan.TEMPLATES, 0.8).find(text.encode())] == [name]
+
+
+def test_whole_license_texts_are_one_match():
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES, 0.8)
+    for name, texts in license_scan.TEMPLATES.items():
+        if len(texts[-1]) > 500:
+            words = texts[-1].split()
+            longer = " ".join([*words[: len(words) // 3], "some", "words", "more", *words[len(words) // 3 :]])
+            assert [[f["license"] for f in index.find(text.encode())] for text in (texts[-1], longer)] == [[name]] * 2
+
+
 def test_languages_of_held_out_pages(spark):
     rng = random.Random(9)
     vocabulary = {"en": "the of and house water street".split(), "fr": "le de et maison eau rue où".split()}
