@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from streamlens.llm.tables import written
 from streamlens.llm.words import texts_as_bytes
 
-#: About so many labelled documents, spread over all by their hash, teach the text model.
+#: About so many labelled documents teach the text model: as many of each language, chosen by their hash.
 TRAINING_DOCS = 20_000
-#: A label on fewer of them than this share is taken for noise, so there are at most 100 languages.
-MIN_LABEL_SHARE = 0.01
+#: A label on fewer documents than this, of all there are, is too little to learn a language from.
+MIN_LABEL_DOCS = 5
 BUCKETS = 1 << 14
 #: Pages of evidence that each wider level of the address counts for.
 PRIOR_PAGES = 5.0
@@ -51,21 +51,20 @@ def trigrams(text: bytes) -> np.ndarray:
 def train_text_model(labelled: DataFrame, *, text_col: str, label_col: str, training_docs: int) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probability of each trigram bucket."""
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"))
-    every = max(1, rows.count() // training_docs)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-    totals = sample.groupBy("label").count()
-    least = totals.agg(F.sum("count") * MIN_LABEL_SHARE).first()[0] or 0
-    languages = sorted(row.label for row in totals.where(F.col("count") >= least).collect())
+    totals = {row["label"]: row["n"] for row in rows.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_LABEL_DOCS).collect()}
+    languages = sorted(totals)
     if not languages:
         raise ValueError("no labelled documents to learn languages from")
+    share = max(MIN_LABEL_DOCS, training_docs // len(languages))
+    known = F.create_map(*(F.lit(x) for item in totals.items() for x in item))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.try_element_at(known, F.col("label"))) < share)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), BUCKETS), np.int64)
         number = {language: i for i, language in enumerate(languages)}
         for batch in batches:
             for label, text in zip(batch.column("label").to_pylist(), texts_as_bytes(batch.column("text")), strict=True):
-                if label in number:
-                    counts[number[label]] += np.bincount(trigrams(text), minlength=BUCKETS)
+                counts[number[label]] += np.bincount(trigrams(text), minlength=BUCKETS)
         language, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(counts[language, bucket])], names=["language", "bucket", "n"])
 
@@ -106,8 +105,9 @@ def identify_languages(
 
     A page's own text never counts for its prior. A page without text, address or
     declaration is judged by the evidence that is left; ties go to the first language in
-    name order. Repeated rows are pages of their own. Without labelled documents there are no
-    languages to tell apart, which raises ValueError. Other columns are not read.
+    name order. Repeated rows are pages of their own. Every label on at least
+    ``MIN_LABEL_DOCS`` documents is a language, however small its share; without any there is
+    nothing to tell apart, which raises ValueError. Other columns are not read.
     """
     languages, model = train_text_model(labelled, text_col=text_col, label_col=label_col, training_docs=training_docs)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))

@@ -249,6 +249,16 @@ def test_languages_of_held_out_pages(spark):
     assert found[100].language == found[101].language == "fr"
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(4)
+    vocabulary = {"en": "the of and house water street".split(), "fr": "le de et maison eau rue où".split()}
+    text = lambda lang: " ".join(rng.choices(vocabulary[lang], k=60))
+    labelled = spark.createDataFrame([(lang, text(lang)) for lang, n in (("en", 1500), ("fr", 8)) for _ in range(n)], "lang string, text string")
+    pages = spark.createDataFrame([(i, None, text(lang)) for i, lang in enumerate(["en", "fr"] * 10)], "page_id int, url string, html string")
+    found = {r.page_id: r.text_language for r in language_id.identify_languages(pages, labelled, training_docs=100).collect()}
+    assert found == dict(enumerate(["en", "fr"] * 10))
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     token_files.write_token_files(empty, str(tmp_path / "none"), tokenizer)
