@@ -9,7 +9,7 @@ known from its number alone: a lost task draws the same again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.tables import written
@@ -152,21 +152,33 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix as documents: each pass over a document is a row with the words it takes.
+    """The mix as documents: each pass over a document gives a row for every unbroken run of words it takes.
 
-    All columns of ``docs`` are kept; only the text is cut to the blocks taken, with its own
-    white space. A document taken twice is there twice, one not taken is absent. Of rows with
-    equal id, source and text, one gives the other columns.
+    All columns of ``docs`` are kept; only the text is cut to the run, with its own white
+    space, and never joined across words left out. A document taken twice is there twice,
+    one not taken is absent. Of rows with equal id, source and text, one gives the other columns.
     """
     rows, pieces = plan_mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
     keys = ["_id", "_source", "_hash"]
-    passes = pieces.groupBy("row_no", "pass").agg(F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("_taken"), F.sum("n_words").alias("_words"))
+    passes = pieces.groupBy("row_no", "pass").agg(F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("_taken"))
     plan = rows.join(passes, "row_no").select(
-        F.col("doc_id").alias("_id"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), "_taken", "_words"
+        F.col("doc_id").alias("_id"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), _unbroken("_taken").alias("_runs")
     )
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     texts = docs.select("*", F.col(id_col).alias("_id"), source.alias("_source"), F.xxhash64(text_col).alias("_hash")).dropDuplicates(keys)
-    pieces_of_text = F.regexp_extract_all(F.col(text_col), F.lit(_PIECE), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_taken", lambda t: F.slice(pieces_of_text, t["first_word"].cast("int") + 1, t["n_words"].cast("int")))), "")
-    text = F.when(F.col("_words") == F.col("_size"), F.col(text_col)).otherwise(cut)
-    return texts.join(plan, keys).select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    pieces_of_text = F.array(F.regexp_extract_all(F.col(text_col), F.lit(_PIECE), F.lit(0)))  # bound by the outer transform, so found once
+    cut = F.transform(pieces_of_text, lambda found: F.transform("_runs", lambda run: F.array_join(F.slice(found, run["first"] + 1, run["end"] - run["first"]), "")))
+    whole = F.col("_runs")[0]["end"] - F.col("_runs")[0]["first"] == F.col("_size")
+    mixed = texts.join(plan, keys).withColumn("_text", F.explode(F.when(whole, F.array(text_col)).otherwise(cut[0])))
+    return mixed.select(*(F.col("_text").alias(c) if c == text_col else F.col(c) for c in docs.columns))
+
+
+def _unbroken(taken: str) -> Column:
+    """Runs (``first, end``) of words that follow each other, from pieces in their order."""
+
+    def end(piece: Column) -> Column:
+        return piece["first_word"] + piece["n_words"]
+
+    firsts = F.filter(taken, lambda piece, i: (i == 0) | (end(F.get(taken, i - 1)) != piece["first_word"]))
+    lasts = F.filter(taken, lambda piece, i: (i == F.size(taken) - 1) | (F.get(taken, i + 1)["first_word"] != end(piece)))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["first_word"].cast("int").alias("first"), end(b).cast("int").alias("end")))

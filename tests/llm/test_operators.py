@@ -117,6 +117,13 @@ def test_mix_meets_its_targets(docs, rows):
     assert words == {r.doc_id: r.taken for r in taken if r.taken}
 
 
+def test_mixed_texts_have_no_gaps(docs, rows):
+    texts = {i: text for i, text, *_ in rows}
+    mixed = source_mix.mixed_documents(docs, block_words=8).select("doc_id", "text").collect()
+    assert any(row.text != texts[row.doc_id] for row in mixed)
+    assert all(row.text in texts[row.doc_id] for row in mixed)
+
+
 def test_token_files_read_back_exactly(spark, docs, rows, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
