@@ -61,8 +61,8 @@ class Blocks:
         needed = self._difference(size) + 1
         if needed == 1:
             return found[:0]  # similar means equal
-        levels = [own, own + 1] if 100 * size >= self.percent * int(self.starts[own + 1]) else [own]
-        return np.concatenate([self._level_keys(found, level, needed) for level in levels])
+        largest = int(np.searchsorted(self.starts, 100 * size // self.percent, "right")) - 1  # level of the largest similar set
+        return np.concatenate([self._level_keys(found, level, needed) for level in range(own, largest + 1)])
 
     def _level_keys(self, found: np.ndarray, level: int, needed: int) -> np.ndarray:
         """Contents of the first ``needed`` groups that aren't empty, or of all groups if there are fewer."""

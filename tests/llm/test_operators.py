@@ -89,6 +89,14 @@ def test_similar_documents_are_those_of_all_pairs(docs, rows, width, percent):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), name[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [20, 50, 90])
+def test_similar_sets_of_all_sizes_share_a_block(percent):
+    blocks, values = jaccard_join.Blocks(percent), np.random.default_rng(percent).integers(0, 1 << 63, 2000).astype(np.uint64)
+    for size in (1, 7, 46, 138, 300):
+        larger = values[: 100 * size // percent]
+        assert len(larger) == size or set(blocks.keys(np.sort(values[:size])).tolist()) & set(blocks.keys(np.sort(larger)).tolist())
+
+
 def test_repeated_passages_keep_the_first_copy(docs, rows):
     first, found = {}, by_id(repeated_text.without_spans(repeated_text.repeated_spans(docs)))
     for doc_id, text, *_ in rows:
