@@ -5,9 +5,9 @@ smaller id. Such strings are brought together without shuffling every position:
 
 1. The least hash of the 24-byte strings in a window is its anchor. Equal windows have equal
    anchors, so only anchors found in several different texts matter.
-2. The text around those anchors is sorted into suffix order. There the previous and next
-   smaller positions hold the longest earlier match of a window; as only matches of the whole
-   window count, these are its neighbours with the same ``min_bytes`` first bytes.
+2. The windows around those anchors are sorted by their ``min_bytes`` bytes. Equal ones are
+   neighbours then, and the smallest id of each group tells which others have an earlier copy.
+   How much longer a match is doesn't matter, as the next windows match too.
 3. The windows with a match in an earlier document are merged into spans.
 """
 
