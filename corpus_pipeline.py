@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each source as often as its weight asks for; a document may appear twice, or in part."""
+    """Take each source as often as its weight asks for; a document may appear twice, or in several parts."""
     mixed = mixed_documents(docs)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
