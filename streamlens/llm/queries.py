@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import decontaminate, jaccard_join, language_id, license_scan, quality_rules, repeated_text, source_mix, token_edits, token_files
+from streamlens.llm import byte_bpe, decontaminate, jaccard_join, language_id, license_scan, quality_rules, repeated_text, source_mix, token_edits, token_files
 from streamlens.session import prepare, run_dir
 
 
@@ -88,3 +88,15 @@ def token_counts_after_masking(spark: SparkSession, tables_dir: str) -> DataFram
     """Tokens of every document before and after personal data is masked."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return token_edits.recount(docs, token_edits.masks(PERSONAL), tokenizer_file("word_bpe_49k.json")).drop("text")
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level token ids of every document, as count and checksum, and a checksum of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(_table(spark, tables_dir, "documents"), ranks)
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
