@@ -31,6 +31,7 @@ MEMORY_BYTES = 96_000_000
 _ENTRY_BYTES = 160
 #: Characters of pre-tokens encoded by one call.
 CALL_CHARACTERS = 1_000_000
+SLICE_ROWS = 250
 #: Kinds of pieces and models in the sentencepiece format.
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 
@@ -162,9 +163,10 @@ class ByteBpe:
         self.known[part] = ids
         self.held += _ENTRY_BYTES + 2 * len(part) + len(ids)
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that ids stand for; they need not be whole characters."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+
+def decode(tokens: list[bytes], ids: list[int]) -> bytes:
+    """The bytes that ids stand for; they need not be whole characters."""
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -173,6 +175,16 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+known_ranks = lru_cache(maxsize=1)(read_ranks)
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: ids take more room than the texts they come from."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids`` of every row of ``docs``.
 
@@ -182,7 +194,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", te
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks_file)
-        for batch in batches:
+        for batch in _in_slices(batches):
             ids = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
@@ -196,9 +208,9 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``data``, the bytes that the ids of each row stand for, to ``doc_id, ids``; null ids are none."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = byte_bpe(ranks_file)
-        for batch in batches:
-            data = [bpe.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+        tokens = known_ranks(ranks_file)
+        for batch in _in_slices(batches):
+            data = [decode(tokens, ids.as_py() or []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, ids array<int>, data binary")

@@ -5,7 +5,7 @@ import random
 
 import pytest
 import tiktoken
-from streamlens.llm.byte_bpe import PRE_TOKENS, ByteBpe, Splitter, decode_ids, encode_texts, read_ranks
+from streamlens.llm.byte_bpe import PRE_TOKENS, ByteBpe, Splitter, decode, decode_ids, encode_texts, read_ranks
 
 RANKS = "byte_bpe_50k.tiktoken"
 ODD_TEXTS = ["", " ", "it's we'll I'M", "a b   c\r\n\n  d", "<|endoftext|>", "␀ Ā ▁ Ł", "İ, ñ ́", "𝒳🙂👩‍👩‍👧", "x" * 5000, "꟎Ᲊ \U0002ebf0", "�\x00\x7f"]
@@ -30,7 +30,7 @@ def test_ids_equal_those_of_the_library(pair):
     for text in [*ODD_TEXTS, *random_texts(3000)]:
         ids = own.encode([text])[0].tolist()
         assert ids == library.encode_ordinary(text), text
-        assert own.decode(ids) == text.encode()
+        assert decode(own.tokens, ids) == text.encode()
 
 
 def test_ids_stay_the_same_when_memory_is_short(pair):
