@@ -36,6 +36,7 @@ SLICE_ROWS = 250
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 
 
+@lru_cache(maxsize=1)
 def read_ranks(path: str) -> list[bytes]:
     """Tokens of a rank file (base64 token, blank, rank on each line) in order of rank."""
     with open(path, "rb") as file:
@@ -175,9 +176,6 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
-known_ranks = lru_cache(maxsize=1)(read_ranks)
-
-
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, few at a time: ids take more room than the texts they come from."""
     for batch in batches:
@@ -208,7 +206,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``data``, the bytes that the ids of each row stand for, to ``doc_id, ids``; null ids are none."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = known_ranks(ranks_file)
+        tokens = read_ranks(ranks_file)
         for batch in _in_slices(batches):
             data = [decode(tokens, ids.as_py() or []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
