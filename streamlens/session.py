@@ -19,11 +19,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     Times are read and bucketed in UTC, and ANSI mode stays on so that an
     overflowing 64-bit total raises instead of wrapping. JSON objects may repeat a
     member, and the last one counts. Stream state lives on disk,
-    since some jobs remember every message.
+    since some jobs remember every message. Python workers get texts a few megabytes at a
+    time, however long they are.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return spark
 
