@@ -25,9 +25,9 @@ from streamlens.operators.graph import connected_components
 WIDTH = 5
 #: Least similarity in percent.
 PERCENT = 80
-#: A point counts the shingles in this many groups, under several groupings.
+#: A point counts shingles in at least this many groups, and in twice as many as the set has shingles.
+#: Differences of two sets then seldom fall into one group, where they would cancel out.
 COUNTS = 64
-GROUPINGS = 2
 LEAF = 32
 #: Members of a block that one task compares with as many others.
 TILE = 2048
@@ -78,23 +78,27 @@ class Blocks:
 
 
 def point(found: np.ndarray) -> bytes:
-    """Group counts under each grouping, one byte each or four where that isn't enough."""
-    groups = [(found >> np.uint64(16 * i)) % np.uint64(COUNTS) + np.uint64(COUNTS * i) for i in range(GROUPINGS)]
-    counts = np.bincount(np.concatenate(groups).astype(np.int64), minlength=COUNTS * GROUPINGS)
-    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else "<u4").tobytes()
+    """Number of shingles in each group. The number of groups is a power of two."""
+    groups = max(COUNTS, 1 << (2 * len(found) - 1).bit_length())
+    return np.bincount((found & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
 
 
 def points(values: list[bytes]) -> np.ndarray:
-    size = COUNTS * GROUPINGS
-    if all(len(v) == size for v in values):
-        return np.frombuffer(b"".join(values), np.uint8).reshape(-1, size)
-    return np.array([np.frombuffer(v, np.uint8 if len(v) == size else "<u4") for v in values], np.uint32)
+    """Points as rows; larger ones are folded, so that all have the groups of the smallest."""
+    groups = min(map(len, values), default=COUNTS)
+    return np.stack([np.frombuffer(v, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.uint8) if len(v) > groups else np.frombuffer(v, np.uint8) for v in values])
 
 
 def summed_minima(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Bound of the overlap of two sets: the lowest sum of coordinate minima of any grouping."""
-    minima = np.minimum(one, two)
-    return minima.reshape(*minima.shape[:-1], GROUPINGS, COUNTS).sum(axis=-1).min(axis=-1)
+    """Bounds of the overlaps of sets: sums of coordinate minima of every point in ``one`` with every point in ``two``.
+
+    A minimum is the number of levels that both counts reach, so a matrix product for each level adds them up.
+    """
+    highest = min(one.max(initial=0), two.max(initial=0))
+    total = np.zeros((len(one), len(two)), np.float32)
+    for level in range(1, int(highest) + 1):
+        total += (one >= level).astype(np.float32) @ (two >= level).astype(np.float32).T
+    return total
 
 
 class CountTree:
@@ -119,13 +123,13 @@ class CountTree:
         """Pairs (query, point) with different labels whose summed minima allow the similarity."""
         queries, found = [], []
         for leaf, top, least, only in zip(self.leaves, self.tops, self.least, self.only, strict=True):
-            alive = may_be_similar(summed_minima(counts, top), sizes, least, self.percent)
+            alive = may_be_similar(summed_minima(counts, top[None])[:, 0], sizes, least, self.percent)
             if only is not None:
                 alive &= labels != only
             rows = np.flatnonzero(alive)
             if not len(rows):
                 continue
-            minima = summed_minima(counts[rows, None], self.counts[leaf])
+            minima = summed_minima(counts[rows], self.counts[leaf])
             alive = may_be_similar(minima, sizes[rows, None], self.sizes[leaf], self.percent) & (labels[rows, None] != self.labels[leaf])
             q, p = np.nonzero(alive)
             queries.append(rows[q])
@@ -159,10 +163,9 @@ def similar_documents(
     members = written(spark, members, "shingle-blocks")
     # Written, so that Spark knows how few these are before it shuffles any text to join them.
     in_blocks = written(spark, members.select("set_id").distinct().join(sets, "set_id"), "shingle-members")
-    shapes = features.join(in_blocks, (features.set_id == in_blocks.set_id) & (features.doc_id == in_blocks.first_doc), "left_semi")
-    shapes = written(spark, shapes.select("set_id", "n_shingles", "point").dropDuplicates(["set_id"]), "shingle-points")
     texts = rows.join(in_blocks, rows.doc_id == in_blocks.first_doc).select("set_id", "text")
     texts = written(spark, texts, "shingle-texts")
+    shapes = written(spark, texts.mapInArrow(_points(width), "set_id bigint, n_shingles bigint, point binary").dropDuplicates(["set_id"]), "shingle-points")
 
     tried = written(spark, _surviving(members.where("set_id != pivot").select("set_id", F.col("pivot").alias("other")).distinct(), shapes, percent), "shingle-pivots")
     links = written(spark, _verified(tried, texts, width, percent), "shingle-links")
@@ -200,7 +203,7 @@ def similar_documents(
     return features.join(components, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-_FEATURES = "doc_id bigint, n_shingles bigint, set_id bigint, point binary"
+_FEATURES = "doc_id bigint, n_shingles bigint, set_id bigint"
 
 
 def set_id(found: np.ndarray) -> int | None:
@@ -211,14 +214,23 @@ def set_id(found: np.ndarray) -> int | None:
 def _features(width: int):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [(len(found), set_id(found), point(found)) for text in texts_as_bytes(batch.column("text")) for found in [shingle_set(text, width)]]
-            sizes, ids, counts = zip(*values, strict=True) if values else ([], [], [])
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "point"])
+            values = [(len(found), set_id(found)) for text in texts_as_bytes(batch.column("text")) for found in [shingle_set(text, width)]]
+            sizes, ids = zip(*values, strict=True) if values else ([], [])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], names=["doc_id", "n_shingles", "set_id"])
 
     return features
 
 
+def _points(width: int):
+    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, width) for text in texts_as_bytes(batch.column("text"))]
+            columns = [batch.column("set_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(point, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n_shingles", "point"])
+
+    return shapes
+
+
 def _block_keys(width: int, percent: int):
     """One row per set and block key; copies met in one batch of texts give theirs once."""
 
@@ -284,8 +296,9 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 def _surviving(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (points(batch.column(c).to_pylist()) for c in ("point", "other_point"))
-            alive = may_be_similar(summed_minima(one, two), batch.column("n_shingles").to_numpy(), batch.column("other_n_shingles").to_numpy(), percent)
+            pairs = (points([one.as_py(), two.as_py()]) for one, two in zip(batch.column("point"), batch.column("other_point"), strict=True))
+            overlaps = np.fromiter((pair.min(axis=0).sum() for pair in pairs), np.int64, batch.num_rows)
+            alive = may_be_similar(overlaps, batch.column("n_shingles").to_numpy(), batch.column("other_n_shingles").to_numpy(), percent)
             yield batch.select(["set_id", "other"]).filter(pa.array(alive))
 
     return _with_both(pairs, shapes).mapInArrow(bounded, "set_id bigint, other bigint")
