@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import not_
 from unicodedata import is_normalized
 
 import numpy as np
@@ -34,8 +36,14 @@ BLOCK_IDS = 65_536
 #: A section is closed at the first document end after this many ids.
 SECTION_IDS = 1_000_000
 END_ID = 1
-#: Different words whose ids a worker remembers; once full, words new to it are encoded each time.
-REMEMBERED_WORDS = 700_000
+#: A worker forgets words not met lately: those of the last two spans in which new words filled this many bytes stay.
+MEMORY_BYTES = 70_000_000
+_ENTRY_BYTES = 140
+#: Bytes of text whose new words are encoded together.
+GROUP_BYTES = 1_000_000
+LINE_WORDS = 200
+#: ASCII signs that are a piece of their own behind letters; an apostrophe may begin an ending such as 's.
+SIGNS = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
 #: Texts are range-partitioned so that a task sorts about this many bytes.
 TASK_BYTES = 32_000_000
 
@@ -78,15 +86,14 @@ def unpack_ids(data: bytes, start: int = 0, end: int | None = None) -> np.ndarra
     return ids[start - first * block_ids : end - first * block_ids]
 
 
-class WordEncoder(dict):
-    """Token ids of white-space separated words, each different word encoded once.
+class WordEncoder:
+    """Token ids of white-space separated words, each different word encoded once while it is remembered.
 
     Only for tokenizers that ignore ASCII case, drop white space, split letters from other
     characters, and mark the last token of each such piece with ``</w>``.
     """
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, memory_bytes: int = MEMORY_BYTES):
         self.tokenizer = Tokenizer.from_file(path)
         # Lower-case words of letters need no normalisation and are one piece each.
         self.for_letters = Tokenizer.from_file(path)
@@ -95,42 +102,89 @@ class WordEncoder(dict):
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.stops = dict(zip((b".", b","), self._by_offset([".", ","]), strict=True))
+        self.memory_bytes = memory_bytes
+        # Words met since the last change of generation, and those of the generation before it.
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.held = 0
+        self.letters: set[str] = set()
+        self.others: set[str] = set()
 
     def encode(self, text: str) -> np.ndarray:
-        data = text.encode()
-        # Special tokens such as <|endoftext|> are the only strings whose case matters.
-        words = (data if b"<|" in data else data.translate(LOWER_ASCII)).split()
-        missing = [w for w in dict.fromkeys(words) if w not in self]
-        if missing:
-            self._learn(missing)
-        ids = np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
-        if len(self) > REMEMBERED_WORDS:
-            for word in missing:
-                del self[word]
-        return ids
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text; new words are encoded for several texts at once."""
+        group, size = [], 0
+        for text in texts:
+            data = text.encode()
+            # Special tokens such as <|endoftext|> are the only strings whose case matters.
+            group.append((data if b"<|" in data else data.translate(LOWER_ASCII)).split())
+            size += len(data)
+            if size > GROUP_BYTES:
+                yield from self._encoded(group)
+                group, size = [], 0
+        yield from self._encoded(group)
+
+    def _encoded(self, group: list[list[bytes]]) -> Iterator[np.ndarray]:
+        if self.held > self.memory_bytes:
+            self.older, self.known, self.held = self.known, {}, 0
+        found = [list(map(self.known.get, words)) for words in group]
+        missing = set()
+        for words, ids in zip(group, found, strict=True):
+            missing.update(compress(words, map(not_, ids)))
+        older, known = self.older, self.known
+        self._keep({word: older[word] for word in missing if word in older})
+        self._learn([word for word in missing if word not in older])
+        for words, ids in zip(group, found, strict=True):
+            yield np.frombuffer(b"".join([own or known[word] for own, word in zip(ids, words, strict=True)]), "<u4")
+
+    def _keep(self, ids: dict[bytes, bytes]) -> None:
+        self.known.update(ids)
+        self.held += _ENTRY_BYTES * len(ids) + sum(map(len, ids)) + sum(map(len, ids.values()))
 
     def _learn(self, words: list[bytes]) -> None:
-        letters, stopped, others = {}, [], []
+        """Encode new words; letters with signs behind them are two pieces, and most are met apart as well."""
+        letters, signs, others, joint = set(), set(), [], []
         for word in words:
-            base = word[:-1] if word[-1:] in self.stops else word
-            if not (text := base.decode()).isalpha():
+            base = word.rstrip(SIGNS)
+            if not base:
+                signs.add(word)
+            elif not (base.isalpha() or self._only_letters(base.decode())):
                 others.append(word)
-                continue
-            if base not in self:
-                letters[base] = text
-            if base is not word:
-                stopped.append((word, base))
-        self.update(zip(letters, self._by_piece_end(list(letters.values())), strict=True))
-        self.update(zip(others, self._by_offset([w.decode() for w in others]), strict=True))
-        self.update((word, self[base] + self.stops[word[-1:]]) for word, base in stopped)
+            else:
+                letters.add(base)
+                if len(base) < len(word):
+                    signs.add(word[len(base) :])
+                    joint.append((word, base, word[len(base) :]))
+        known = self.known
+        letters, others = [w for w in letters if w not in known], others + [w for w in signs if w not in known]
+        self._keep(dict(zip(letters, self._by_piece_end([w.decode() for w in letters]), strict=True)))
+        self._keep(dict(zip(others, self._by_offset([w.decode() for w in others]), strict=True)))
+        self._keep({word: known[base] + known[sign] for word, base, sign in joint})
+
+    def _only_letters(self, text: str) -> bool:
+        """Whether the tokenizer splits signs from every character of the text, as it does from letters."""
+        if self.letters.issuperset(text):
+            return True
+        for character in set(text) - self.letters - self.others:
+            apart = self._ids(character) + self._ids(".") == self._ids(character + ".")
+            (self.letters if apart and character.isalpha() else self.others).add(character)
+        return self.letters.issuperset(text)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _by_piece_end(self, words: list[str]) -> list[bytes]:
         """Ids of words of letters only: each ends with the one token that ends a piece."""
         text = " ".join(words)
         if text != text.lower() or not is_normalized("NFC", text):
-            return self._by_offset(words)
-        ids = np.array(self.for_letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            plain = [word == word.lower() and is_normalized("NFC", word) for word in words]
+            rest = iter(self._by_offset([word for word, is_plain in zip(words, plain, strict=True) if not is_plain]))
+            done = iter(self._by_piece_end([word for word, is_plain in zip(words, plain, strict=True) if is_plain]))
+            return [next(done if is_plain else rest) for is_plain in plain]
+        lines = [" ".join(words[at : at + LINE_WORDS]) for at in range(0, len(words), LINE_WORDS)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in self.for_letters.encode_batch_fast(lines, add_special_tokens=False))])
         ends = np.flatnonzero(self.ends_piece[ids]) + 1
         data, ends = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -197,8 +251,7 @@ def _sections(tokenizer_file: str, end_id: int, block_ids: int, section_ids: int
 
         total = 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = encoder.encode(text.as_py() or "")
+            for doc, ids in zip(batch.column("doc_id"), encoder.encode_all(text.as_py() or "" for text in batch.column("text")), strict=True):
                 docs.append(doc.as_py())
                 sizes.append(len(ids) + 1)
                 parts += (ids, end)
