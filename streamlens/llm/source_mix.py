@@ -132,12 +132,13 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .repartition("source_no", "run")
     )
     n = F.col("blocks")
+    wide = "decimal(19,0)"  # the product below may need more than 64 bits
     prime = F.when(n % _PRIMES[0] != 0, _PRIMES[0]).otherwise(_PRIMES[1])
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_no"), n)
     draw = F.xxhash64(F.lit(seed + 1), "source_no", "turn")
     return runs.withColumn("turn", F.explode(F.sequence(F.col("run"), F.least(F.col("run") + RUN, F.col("slots")) - 1))).select(
         "source_no",
-        F.pmod((F.col("turn") % n) * prime + offset, n).alias("block"),
+        (((F.col("turn") % n).cast(wide) * prime.cast("decimal(10,0)") + offset) % n.cast(wide)).cast("bigint").alias("block"),
         F.expr("turn div blocks").alias("pass"),
         F.pmod(draw, F.col("shards")).alias("shard"),
         draw.alias("slot"),
