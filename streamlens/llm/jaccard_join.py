@@ -25,7 +25,7 @@ from streamlens.operators.graph import connected_components
 WIDTH = 5
 #: Least similarity in percent.
 PERCENT = 80
-#: A point counts shingles in at least this many groups, and in twice as many as the set has shingles.
+#: A point counts shingles in at least this many groups, and in as many as the set has shingles.
 #: Differences of two sets then seldom fall into one group, where they would cancel out.
 COUNTS = 64
 LEAF = 32
@@ -78,15 +78,25 @@ class Blocks:
 
 
 def point(found: np.ndarray) -> bytes:
-    """Number of shingles in each group. The number of groups is a power of two."""
-    groups = max(COUNTS, 1 << (2 * len(found) - 1).bit_length())
-    return np.bincount((found & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
+    """Number of shingles in each group, after a byte that says how many bits a number takes: 4 or, rarely, 8.
+
+    The number of groups is a power of two.
+    """
+    groups = max(COUNTS, 1 << (len(found) - 1).bit_length())
+    counts = np.bincount((found & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8)
+    return b"\x08" + counts.tobytes() if counts.max() > 15 else b"\x04" + (counts[::2] | counts[1::2] << 4).tobytes()
+
+
+def _counts(value: bytes) -> np.ndarray:
+    data = np.frombuffer(value, np.uint8, offset=1)
+    return data if value[0] == 8 else np.stack([data & 15, data >> 4], axis=1).ravel()
 
 
 def points(values: list[bytes]) -> np.ndarray:
-    """Points as rows; larger ones are folded, so that all have the groups of the smallest."""
-    groups = min(map(len, values), default=COUNTS)
-    return np.stack([np.frombuffer(v, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.uint8) if len(v) > groups else np.frombuffer(v, np.uint8) for v in values])
+    """Counts of points as rows; larger ones are folded, so that all have the groups of the smallest."""
+    counts = list(map(_counts, values))
+    groups = min(map(len, counts), default=COUNTS)
+    return np.stack([c if len(c) == groups else c.reshape(-1, groups).sum(axis=0, dtype=np.uint8) for c in counts])
 
 
 def summed_minima(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -232,15 +242,16 @@ def _points(width: int):
 
 
 def _block_keys(width: int, percent: int):
-    """One row per set and block key; copies met in one batch of texts give theirs once."""
+    """One row per set and block key; copies met in one task give theirs once."""
 
     def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = Blocks(percent)
+        blocks, met = Blocks(percent), set()
         for batch in batches:
             keys = {}
             for text in texts_as_bytes(batch.column("text")):
                 found = shingle_set(text, width)
-                if len(found) and (number := set_id(found)) not in keys:
+                if len(found) and (number := set_id(found)) not in met:
+                    met.add(number)
                     keys[number] = blocks.keys(found).view(np.int64)
             if keys:
                 owners = np.repeat(np.array(list(keys)), list(map(len, keys.values())))
