@@ -21,16 +21,17 @@ ENTITIES = "struct<hashtags:array<struct<text:string>>>"
 def decode_status(value: Column) -> Column:
     """Parse a raw value as JSON; null where it isn't JSON.
 
-    The value is parsed as the content of an array, since a parser that reads one
-    value would stop at its end and not see what follows. Exploding the one result keeps
+    The value is parsed as the first of two members of an array, since a parser that reads
+    one value would stop at its end and not see what follows. The second is a hash of the value,
+    which no value can hold itself. Exploding the one result keeps
     Spark from moving later filters below the parser, which would run it once per member.
     """
-    return F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
+    return F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))))
 
 
 def is_json_object(value: Column, status: Column) -> Column:
     """True when the raw value is one JSON object and nothing else."""
-    return F.coalesce(value.rlike(r"^\s*\{") & status.isNotNull() & _member(status, "$[1]").isNull(), F.lit(False))
+    return F.coalesce(value.rlike(r"^\s*\{") & (_member(status, "$[1]", "bigint") == F.xxhash64(value)), F.lit(False))
 
 
 def _member(status: Column, path: str, kind: str = "variant") -> Column:
@@ -43,6 +44,11 @@ def string_member(status: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(_member(status, path)) == "STRING", _member(status, path, "string"))
 
 
+def _integer_member(status: Column, name: str) -> Column:
+    path = f"$[0].{name}"
+    return F.when(F.schema_of_variant(_member(status, path)) == "BIGINT", _member(status, path, "bigint"))
+
+
 def checked_members(value: Column, status: Column) -> Column:
     """The members that decide what kind of message this is, as one exploded struct.
 
@@ -64,10 +70,10 @@ def status_columns(status: Column, members: Column) -> dict[str, Column]:
     reason = (F.when(~members["is_object"], F.lit("bad_json"))
               .when(~present, F.lit("missing_field"))
               .when(members["created_at"].isNull(), F.lit("bad_date")))
-    status_id = _member(status, "$[0].id")
     return {
         "reason": reason,
-        "status_id": F.when(F.schema_of_variant(status_id) == "BIGINT", _member(status, "$[0].id", "bigint")),
+        "status_id": _integer_member(status, "id"),
+        "deleted_id": F.when(members["is_object"], _integer_member(status, "delete.status.id")),
         "user": members["user"],
         "text": members["text"],
         "created_at": members["created_at"],

@@ -33,20 +33,22 @@ def with_doc_id(posts_df: DataFrame) -> DataFrame:
             .withColumn("doc_id", content_key(F.col("user"), F.col("created_text"), F.col("text"))))
 
 
-def latest_documents(posts_df: DataFrame) -> DataFrame:
+def latest_documents(posts_df: DataFrame, per_status: bool = False) -> DataFrame:
     """One document per doc_id: doc_id, user, text, created_at, language, json, and when its message arrived.
 
     Posts equal in user, second and text share a document; where they differ
-    in language, the latest (received_at, topic, partition_id, msg_offset) wins.
+    in language, the latest (received_at, topic, partition_id, msg_offset) wins. With
+    ``per_status`` each status keeps a version of its own, so that it can be deleted alone.
     """
     keyed = with_doc_id(posts_df)
     order = F.struct(*_LATEST_ORDER)
-    best = keyed.groupBy("doc_id").agg(
+    status = ["status_id"] if per_status else []
+    best = keyed.groupBy("doc_id", *status).agg(
         F.max_by(F.struct("user", "text", "created_at", "created_text", "language", *_LATEST_ORDER), order).alias("d"))
     return best.select(
         "doc_id", "d.user", "d.text", "d.created_at", "d.language",
         document_json(F.col("d.user"), F.col("d.text"), F.col("d.created_text"), F.col("d.language")).alias("json"),
-        *(f"d.{c}" for c in _LATEST_ORDER))
+        *(f"d.{c}" for c in _LATEST_ORDER), *status)
 
 
 def placeholder_documents(control_df: DataFrame, placeholder: dict | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def post_cells(posts_df: DataFrame, created_pattern: str = DOCUMENT_TIME_PATTERN
     """
     keyed = with_doc_id(posts_df)
     cells = keyed.select(
-        F.col("doc_id").alias("row_key"), *_LATEST_ORDER,
+        F.col("doc_id").alias("row_key"), *_LATEST_ORDER, "status_id",
         F.inline(F.array(
             _cell(PERSONAL_FAMILY, "name", F.col("user")),
             _cell(POST_FAMILY, "text", F.col("text")),
@@ -84,7 +86,7 @@ def post_cells(posts_df: DataFrame, created_pattern: str = DOCUMENT_TIME_PATTERN
         )))
     if not collapse:
         return cells.select(*CELL_COORDINATES, "cell_value", F.col("received_at").alias("version_ts"),
-                            "topic", "partition_id", "msg_offset")
+                            "topic", "partition_id", "msg_offset", "status_id")
     return (cells.groupBy(*CELL_COORDINATES)
             .agg(F.max_by(F.struct("cell_value", "received_at"), F.struct(*_LATEST_ORDER)).alias("c"))
             .select(*CELL_COORDINATES, "c.cell_value", F.col("c.received_at").alias("version_ts")))

@@ -24,7 +24,8 @@ def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool
     """One row per message with its kind and decoded status fields.
 
     Output: coordinates, received_at, value, kind, reason (reject reason or
-    null), status_id, user, text, created_at, language, tags (lower-cased hashtags). Columns a
+    null), status_id, deleted_id (the status that a delete notice names), user, text,
+    created_at, language, tags (lower-cased hashtags). Columns a
     caller does not select are pruned by the optimizer. With ``dedupe=False`` the
     caller can filter first and drop repeated messages afterwards with ``unique``.
     """
@@ -62,6 +63,11 @@ def rejects(messages: DataFrame) -> DataFrame:
             .select(*MESSAGE_COORDINATES, "value", "reason"))
 
 
+def deleted_statuses(messages: DataFrame) -> DataFrame:
+    """The status ids that delete notices name, as ``status_id``."""
+    return messages.filter(F.col("deleted_id").isNotNull()).select(F.col("deleted_id").alias("status_id")).distinct()
+
+
 def controls(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("kind") == KIND_CONTROL)
 

@@ -102,6 +102,32 @@ def detect_and_index(spark: SparkSession, tables_dir: str, terms: Sequence[str]
                        F.get_json_object("json", "$.language").alias("language"))
 
 
+def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document index after the whole stream, without the statuses that delete notices name."""
+    root = run_dir(spark, "deletions")
+    index = DocumentIndex(spark, f"{root}/index")
+    _await(jobs.start_ingest_with_deletions(message_stream(spark, tables_dir), KeyedTable(spark, f"{root}/keyed"),
+                                            index, f"{root}/checkpoint", REPLAY))
+    return index.read()
+
+
+def shared_document_index(spark: SparkSession, tables_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """One index that the post ingest fills first, and the language detection of tracked posts after it."""
+    root = run_dir(spark, "shared")
+    index = DocumentIndex(spark, f"{root}/index")
+    _await(jobs.start_document_sink(message_stream(spark, tables_dir), index, f"{root}/checkpoint/ingest", REPLAY))
+    _await(jobs.start_detect_and_index(message_stream(spark, tables_dir), profile_model(spark, tables_dir),
+                                       index, f"{root}/checkpoint/detect", terms, REPLAY, max_chars=PROFILED_CHARS))
+    return index.read()
+
+
+def stream_status_first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first copy of every status, passed on once."""
+    root = run_dir(spark, "first-arrivals")
+    _await(jobs.start_first_arrivals(message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", REPLAY))
+    return spark.read.option("basePath", f"{root}/out").parquet(f"{root}/out/batch_id=*").drop("batch_id")
+
+
 def stream_hashtag_trends(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Hourly co-hashtag counts of the stream, late occurrences dropped."""
     root = run_dir(spark, "trends")

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.documents import PERSONAL_FAMILY, POST_FAMILY
 from streamlens.schemas import CELL, CELL_COORDINATES
+from streamlens.sinks.deletions import Deletions
 from streamlens.sinks.storage import has_data, path_exists
 
 _CELL_COLUMNS = [f.name for f in CELL.fields]
 _ORDER_COLUMNS = ["topic", "partition_id", "msg_offset"]
+_STORED = "row_key string, family string, qualifier string, cell_value string, version_ts timestamp, topic string, partition_id int, msg_offset bigint, status_id bigint, writer string, write_seq bigint"
 
 
 class KeyedTable:
@@ -30,6 +32,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.families = list(families)
+        self.deletions = Deletions(spark, path + "/_deleted_statuses")
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path + "/_families")
@@ -46,7 +49,7 @@ class KeyedTable:
     def _write(self, cells: DataFrame, seq: int, writer: str = "initial") -> None:
         cols = [F.col(c) for c in _CELL_COLUMNS]
         extra = [F.col(c) if c in cells.columns else F.lit(None).cast(t).alias(c)
-                 for c, t in zip(_ORDER_COLUMNS, ["string", "int", "bigint"])]
+                 for c, t in zip([*_ORDER_COLUMNS, "status_id"], ["string", "int", "bigint", "bigint"])]
         (cells.select(*cols, *extra).write.mode("overwrite")
          .parquet(f"{self.path}/cells/writer={writer}/write_seq={int(seq)}"))
 
@@ -59,9 +62,11 @@ class KeyedTable:
         self._write(cells.withColumn("family", known), int(batch_id) + 1, writer)
 
     def cells(self) -> DataFrame:
+        """All versions of all cells, without those that deleted statuses wrote."""
         if not has_data(self.spark, self.path + "/cells"):
-            return self.spark.createDataFrame([], CELL).withColumn("write_seq", F.lit(0))
-        return self.spark.read.option("basePath", self.path + "/cells").parquet(self.path + "/cells/writer=*/write_seq=*")
+            return self.spark.createDataFrame([], _STORED)
+        stored = self.spark.read.schema(_STORED).option("basePath", self.path + "/cells").parquet(self.path + "/cells/writer=*/write_seq=*")
+        return self.deletions.remaining(stored)
 
     def current(self) -> DataFrame:
         """Latest cell per coordinate, with source = existing (write 0) or new."""

@@ -73,7 +73,7 @@ def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rej
     document on the index.
     """
     table.create_if_absent()
-    index.create_if_absent()
+    index.create_if_absent(writer_id(checkpoint))
     msgs = unique_stream_messages(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -97,6 +97,37 @@ def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rej
             .foreachBatch(write).trigger(**trigger).start())
 
 
+def start_ingest_with_deletions(stream: DataFrame, table: KeyedTable, index: DocumentIndex, checkpoint: str,
+                                trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Posts to the keyed table and the document index, without those that delete notices name.
+
+    Every status keeps versions of its own in both sinks, and deleted ids stay beside them.
+    A notice therefore works whether it comes before or after its post, and a document that
+    several statuses share stays while one of them does.
+    """
+    writer = writer_id(checkpoint)
+    table.create_if_absent()
+    index.create_if_absent(writer)
+    # Both sinks keep one version per message, so messages met again change nothing and need no state.
+    msgs = messages.decode_messages(stream, dedupe=False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            # Deleted ids first: no reader then sees a post of this batch that the batch itself deletes.
+            deleted = messages.deleted_statuses(batch)
+            index.deletions.write_batch(deleted, batch_id, writer)
+            table.deletions.write_batch(deleted, batch_id, writer)
+            post_rows = messages.posts(batch)
+            table.upsert(documents.post_cells(post_rows, collapse=False), batch_id, writer)
+            index.write_batch(documents.latest_documents(post_rows, per_status=True), batch_id, writer)
+        finally:
+            batch.unpersist()
+
+    return (msgs.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(**trigger).start())
+
+
 def start_cell_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Upsert the cells of each batch's posts into the keyed table (one write per batch)."""
     table.create_if_absent()
@@ -113,7 +144,7 @@ def start_cell_upsert(stream: DataFrame, table: KeyedTable, checkpoint: str, tri
 def start_document_sink(stream: DataFrame, index: DocumentIndex, checkpoint: str,
                         trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append the documents of each batch's posts to the index."""
-    index.create_if_absent()
+    index.create_if_absent(writer_id(checkpoint))
     msgs = messages.decode_messages(stream, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -132,12 +163,12 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
     supplied language is ignored. The model is weighted and materialised once
     and reused by every batch; ``max_chars`` limits detection to the start of a text.
     """
-    index.create_if_absent()
+    index.create_if_absent(writer_id(checkpoint))
     weights = language.wide_model(language.weighted_model(model))
     msgs = unique_stream_messages(stream)
     valid = (msgs.filter(F.col("created_at").isNotNull() & F.col("user").isNotNull()
                          & F.col("text").isNotNull() & ~F.col("kind").eqNullSafe("control"))
-             .filter(matches_terms(F.col("text"), terms))
+             .filter(~F.col("reason").eqNullSafe("bad_json") & matches_terms(F.col("text"), terms))
              .select(*MESSAGE_COORDINATES, "received_at", "user", "text", "created_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -230,6 +261,29 @@ def start_status_dedupe(stream: DataFrame, out_dir: str, checkpoint: str,
             .foreachBatch(write).trigger(**trigger).start())
 
 
+def start_first_arrivals(stream: DataFrame, out_dir: str, checkpoint: str,
+                         trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Pass on each status in the batch that brings its first copy, and never again.
+
+    Batches must arrive in order of ``received_at``. The state keeps the first copy of every
+    status id. The time of a batch is part of its log and the same in a retry, so a status is new
+    exactly when the first and the last batch that held it are one.
+    """
+    columns = [c for c in POST_COLUMNS if c != "status_id"]
+    order = ["received_at", *MESSAGE_COORDINATES]
+    posts = messages.posts(messages.decode_messages(stream, dedupe=False)).filter(F.col("status_id").isNotNull())
+    first = F.struct(*order, *(c for c in columns if c not in order))
+    statuses = posts.withColumn("batch_time", F.current_timestamp()).groupBy("status_id").agg(
+        F.min(first).alias("first"), F.min("batch_time").alias("met"), F.max("batch_time").alias("met_again"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter("met = met_again").select("status_id", "first.*")
+        _overwrite_batch(new.select(*POST_COLUMNS), out_dir, batch_id)
+
+    return (statuses.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(**trigger).start())
+
+
 # --- relays -------------------------------------------------------------------------
 
 def start_roundtrip(stream: DataFrame, topics: Sequence[str], sink: TopicSink, checkpoint: str,
