@@ -67,6 +67,18 @@ def matches_terms(text: Column, terms: Sequence[str]) -> Column:
     return F.coalesce(F.lower(text).rlike("|".join(f"(?:{p})" for p in patterns)), F.lit(False))
 
 
+def percent_decoded(text: Column) -> Column:
+    """Text with each ``%`` and two hex digits replaced by the byte they stand for.
+
+    Everything else stays, ``+`` included. Where the bytes aren't UTF-8 the text stays as written.
+    """
+    escaped = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.url_decode(escaped)
+    # Broken bytes are decoded to replacement characters; any that the text doesn't hold itself give them away.
+    meant = F.regexp_count(text, F.lit("(?i)%EF%BF%BD|\ufffd"))
+    return F.when(text.contains("%") & (F.regexp_count(decoded, F.lit("\ufffd")) == meant), decoded).otherwise(text)
+
+
 def letter_runs(text: Column, max_chars: int | None = None) -> Column:
     """The letter runs of a text, or of its first ``max_chars`` code points."""
     text = F.coalesce(text, F.lit(""))

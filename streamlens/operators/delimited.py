@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.text import percent_decoded
+
 HEADER_PREFIX = "geom"
 TREE_SEPARATOR = ";"
 HEIGHT_FIELD = 3
@@ -191,7 +193,13 @@ def file_summary(lines: DataFrame, selected_like: str) -> DataFrame:
     ).withColumn("selected", F.col("file_name").like(selected_like))
 
 
+def title_totals(rows: DataFrame) -> DataFrame:
+    """Views per project and page title; spellings that differ in percent-encoding only are one title."""
+    return rows.groupBy("project", percent_decoded(F.col("title")).alias("title")).agg(F.sum("views").alias("views"))
+
+
 def distinct_titles(rows: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct titles per project; small counts are exact (sketches merged map-side)."""
-    sketch = F.hll_sketch_agg("title", precision)
+    # Sketches leave out empty strings, so each title gets a character in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "title"), precision)
     return rows.groupBy("project").agg(F.hll_sketch_estimate(sketch).alias("titles_est"))

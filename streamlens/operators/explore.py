@@ -49,4 +49,4 @@ def hourly_users(posts_df: DataFrame) -> DataFrame:
 def hourly_users_estimate(posts_df: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct user names per creation hour; small counts are exact."""
     return posts_df.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user", precision)).alias("users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "user"), precision)).alias("users_est"))

@@ -67,6 +67,27 @@ def cooccurrence(posts_df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_posts")))
 
 
+def rising_tags(posts_df: DataFrame, k: int = 10) -> DataFrame:
+    """Per creation hour, the ``k`` tags that rise most above their level of the 24 hours before.
+
+    ``rise`` is 24 times the hour's occurrences less those of the 24 hours before; hours without
+    the tag count as zero. Hours less than a day after the first post are left out. Posts
+    are reduced to one row per hour and tag first, so a window holds a tag's hours only.
+    """
+    # A post without tags gives a row without one, which marks its hour.
+    counts = (posts_df.select(F.date_trunc("hour", "created_at").alias("hour_start"), F.explode_outer("tags").alias("tag"))
+              .groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("n")))
+    first_hour = counts.agg(F.min("hour_start")).scalar()
+    day_before = Window.partitionBy("tag").orderBy(F.unix_seconds("hour_start")).rangeBetween(-24 * 3600, -3600)
+    n_before = F.coalesce(F.sum("n").over(day_before), F.lit(0))
+    rises = (counts.filter(F.col("tag").isNotNull()).withColumn("n_before", n_before)
+             .withColumn("rise", 24 * F.col("n") - F.col("n_before"))
+             .filter((F.col("rise") > 0) & (F.col("hour_start") >= first_hour + F.expr("INTERVAL 24 HOURS"))))
+    best = Window.partitionBy("hour_start").orderBy(F.col("rise").desc(), "tag")
+    return (rises.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("hour_start", "rank", "tag", "n", "n_before", "rise"))
+
+
 def top_per_group(counts: DataFrame, group_col: str, k: int, value_col: str = "tag",
                   count_col: str = "n", rank_col: str = "rank") -> DataFrame:
     """The ``k`` largest counts per group, ties by value in code-point order.

@@ -160,6 +160,11 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, min_share: float =
     return hashtags.heavy_hitters(hashtags.explode_tags(tagged_posts(spark, tables_dir), []), min_share)
 
 
+def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per hour, the ``k`` hashtags that rise most above their own level of the day before."""
+    return hashtags.rising_tags(tagged_posts(spark, tables_dir), k)
+
+
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user name: posts, active span, distinct tags and languages."""
     return hashtags.user_activity(tagged_posts(spark, tables_dir))
@@ -389,6 +394,12 @@ def pageview_hourly_totals(spark: SparkSession, tables_dir: str, files: str = DA
     return delimited.hourly_totals(delimited.page_rows(page_lines(spark, tables_dir, files)))
 
 
+def pageview_top_titles(spark: SparkSession, tables_dir: str, files: str = DAY_FILES, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed pages of each project, however their titles are encoded."""
+    totals = delimited.title_totals(delimited.page_rows(page_lines(spark, tables_dir, files)))
+    return hashtags.top_per_group(totals, "project", k, "title", "views")
+
+
 def approx_distinct_titles(spark: SparkSession, tables_dir: str, files: str = DAY_FILES) -> DataFrame:
     """Estimated distinct titles per project."""
     return delimited.distinct_titles(delimited.page_rows(page_lines(spark, tables_dir, files)))
