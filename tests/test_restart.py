@@ -108,9 +108,9 @@ def test_second_job_on_an_index_keeps_the_first_ones_documents(spark):
     def docs(*rows):
         return spark.createDataFrame(rows, "doc_id string, json string, s long").selectExpr("doc_id", "json", "timestamp_seconds(s) received_at")
 
-    index.write_batch(docs(("a", "old", 1), ("b", "kept", 1), ("c", "newest", 9)), 0, "one")
-    index.write_batch(docs(("a", "new", 2), ("c", "older", 3)), 0, "two")
-    assert dict(map(tuple, index.read().collect())) == {"a": "new", "b": "kept", "c": "newest"}
+    index.write_batch(docs(("a", "old", 1), ("b", "kept", 1), ("c", "first job", 9)), 0, "one")
+    index.write_batch(docs(("a", "new", 2), ("c", "second job", 3)), 0, "two")
+    assert dict(map(tuple, index.read().collect())) == {"a": "new", "b": "kept", "c": "second job"}
 
 
 def test_replayed_batch_changes_nothing(spark, data_root):
