@@ -82,6 +82,21 @@ def status_columns(status: Column, members: Column) -> dict[str, Column]:
     }
 
 
+def _whole_number(status: Column, name: str) -> Column:
+    """A member that is an integer, written as a number or as a string."""
+    text = string_member(status, name)
+    return F.coalesce(_integer_member(status, name), F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint")))
+
+
+def further_columns(status: Column) -> dict[str, Column]:
+    """Members that only some reports need: the author's account and what a limit notice says."""
+    return {
+        "screen_name": string_member(status, "user.screen_name"),
+        "limit_track": _whole_number(status, "limit.track"),
+        "limit_ms": _whole_number(status, "limit.timestamp_ms"),
+    }
+
+
 def _given(status: Column, name: str) -> Column:
     """Whether the object has this member with a value other than null."""
     member = _member(status, f"$[0].{name}")

@@ -67,6 +67,16 @@ def matches_terms(text: Column, terms: Sequence[str]) -> Column:
     return F.coalesce(F.lower(text).rlike("|".join(f"(?:{p})" for p in patterns)), F.lit(False))
 
 
+def mentioned_accounts(text: Column) -> Column:
+    """Lower-cased account names of the ``@`` tokens of a text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"@({TOKEN_CHARS}+)"), 1)
+
+
+def plain_words(text: Column) -> Column:
+    """Distinct lower-cased tokens of a text that are neither hashtags nor mentions."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"(?<![#@]|{TOKEN_CHARS}){TOKEN_CHARS}+"), 0))
+
+
 def percent_decoded(text: Column) -> Column:
     """Text with each ``%`` and two hex digits replaced by the byte they stand for.
 

@@ -50,6 +50,12 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_SHAPE), text.try_cast("bigint"))
 
 
+def or_fail(good: Column, parsed: Column) -> Column:
+    """``parsed`` of a good line; any other line ends the job with an error that names it."""
+    message = F.concat(F.lit("bad line in "), F.col("file_name"), F.lit(": "), F.col("value"))
+    return F.when(good, parsed).otherwise(F.raise_error(message))
+
+
 # --- tree inventories -------------------------------------------------------------
 
 def tree_fields(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
@@ -87,8 +93,11 @@ def positive(height: Column) -> Column:
     return (height > 0) & ~F.isnan(height)
 
 
-def positive_heights(lines: DataFrame, header_prefix: str = HEADER_PREFIX) -> DataFrame:
+def positive_heights(lines: DataFrame, header_prefix: str = HEADER_PREFIX, strict: bool = False) -> DataFrame:
     parsed = tree_fields(lines, header_prefix)
+    if strict:
+        parsed = parsed.filter(~F.col("is_header")).withColumn("height", or_fail(_tree_ok(), F.col("height")))
+        return parsed.filter(positive(F.col("height")))
     return parsed.filter(~F.col("is_header") & _tree_ok() & positive(F.col("height")))
 
 
@@ -97,9 +106,9 @@ def height_count(lines: DataFrame) -> DataFrame:
     return positive_heights(lines).agg(F.count(F.lit(1)).alias("n_positive"))
 
 
-def height_summary(lines: DataFrame) -> DataFrame:
+def height_summary(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Total, count and mean of the strictly positive heights, in one aggregation."""
-    return positive_heights(lines).agg(
+    return positive_heights(lines, strict=strict).agg(
         F.sum("height").alias("total_height"),
         F.count(F.lit(1)).alias("n_positive"),
         F.avg("height").alias("mean_height"),
@@ -158,9 +167,11 @@ def _page_ok() -> Column:
     return (F.col("n_fields") > VIEWS_FIELD) & F.col("views").isNotNull()
 
 
-def page_rows(lines: DataFrame) -> DataFrame:
-    """Well-formed lines: line_id, file_name, project (as is), title, views."""
-    return page_fields(lines).filter(_page_ok()).select("line_id", "file_name", "project", "title", "views")
+def page_rows(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Well-formed lines: line_id, file_name, project (as is), title, views. With ``strict`` a bad line is an error."""
+    fields = page_fields(lines)
+    good = fields.withColumn("views", or_fail(_page_ok(), F.col("views"))) if strict else fields.filter(_page_ok())
+    return good.select("line_id", "file_name", "project", "title", "views")
 
 
 def page_rejects(lines: DataFrame) -> DataFrame:

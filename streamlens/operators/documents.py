@@ -61,7 +61,7 @@ def placeholder_documents(control_df: DataFrame, placeholder: dict | None = None
         document_json(user, text, created, lang).alias("json"))
 
 
-def _cell(family: str, qualifier: str, value):
+def cell(family: str, qualifier: str, value):
     return F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
                     value.alias("cell_value")).cast("struct<family:string,qualifier:string,cell_value:string>")
 
@@ -79,10 +79,10 @@ def post_cells(posts_df: DataFrame, created_pattern: str = DOCUMENT_TIME_PATTERN
     cells = keyed.select(
         F.col("doc_id").alias("row_key"), *_LATEST_ORDER, "status_id",
         F.inline(F.array(
-            _cell(PERSONAL_FAMILY, "name", F.col("user")),
-            _cell(POST_FAMILY, "text", F.col("text")),
-            _cell(POST_FAMILY, "createdAt", format_utc(F.col("created_at"), created_pattern)),
-            _cell(POST_FAMILY, "language", F.col("language")),
+            cell(PERSONAL_FAMILY, "name", F.col("user")),
+            cell(POST_FAMILY, "text", F.col("text")),
+            cell(POST_FAMILY, "createdAt", format_utc(F.col("created_at"), created_pattern)),
+            cell(POST_FAMILY, "language", F.col("language")),
         )))
     if not collapse:
         return cells.select(*CELL_COORDINATES, "cell_value", F.col("received_at").alias("version_ts"),

@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph by repeated min-label passes."""
+"""Graphs as tables of links: connected components and influence."""
 
 from __future__ import annotations
 
@@ -50,3 +50,39 @@ def _followed(hooks: DataFrame) -> DataFrame:
         if joined.where("_next is not null").isEmpty():
             return hooks
         hooks = joined.select("cluster", F.coalesce("_next", "to").alias("to")).checkpoint()
+
+
+def influence(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """PageRank of every ``node``, summing to 1, each within ``tolerance`` (relative) of the solution.
+
+    ``links`` holds distinct pairs (src, dst) of nodes. Nodes without links of their own give all
+    nodes an equal share, which only scales the result, so the passes leave that share out
+    and the end divides by the sum. Each pass adds what arrives over walks one link longer. From
+    the largest and smallest ratio of two such steps follows how much all later ones
+    can add; the passes end when that is known closely enough.
+    """
+    checkpoint_root(nodes.sparkSession)
+    shares = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    links = links.join(shares, "src").checkpoint()
+    ranks = nodes.select("node", F.lit(1.0).alias("value"), F.lit(1.0).alias("step")).checkpoint()
+    while True:
+        passed = (links.join(ranks.filter("step > 0").select(F.col("node").alias("src"), "step"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("step")).alias("next")))
+        step = F.coalesce("next", F.lit(0.0))
+        ranks = ranks.join(passed, "node", "left").select(
+            "node", (F.col("value") + step).alias("value"), step.alias("step"),
+            F.when(F.col("step") > 0, step / F.col("step")).alias("ratio")).checkpoint()
+        low, high, largest, weight = ranks.agg(F.min("ratio"), F.max("ratio"), F.max("step"), F.max(F.col("step") / F.col("value"))).first()
+        if not largest:
+            rest = 0.0
+            break
+        # Later steps add between low / (1 - low) and high / (1 - high) times the last one.
+        if high < 1 and weight * (high / (1 - high) - low / (1 - low)) < tolerance / 2:
+            rest = (high / (1 - high) + low / (1 - low)) / 2
+            break
+        # No value is below 1, so steps this small leave every value nearly as it is.
+        if largest < tolerance / 4:
+            rest = 0.0
+            break
+    ranks = ranks.select("node", (F.col("value") + F.lit(rest) * F.col("step")).alias("value"))
+    return ranks.select("node", (F.col("value") / ranks.agg(F.sum("value")).scalar()).alias("influence"))

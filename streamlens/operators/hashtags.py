@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import matches_terms
+from streamlens.functions.text import matches_terms, plain_words, text_hashtags
 from streamlens.schemas import MESSAGE_COORDINATES
+from streamlens.session import checkpoint_root
 
 
 def track(posts_df: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -88,6 +89,30 @@ def rising_tags(posts_df: DataFrame, k: int = 10) -> DataFrame:
             .select("hour_start", "rank", "tag", "n", "n_before", "rise"))
 
 
+def significant_words(docs: DataFrame, k: int = 10, min_docs: int = 3) -> DataFrame:
+    """Per hashtag, the ``k`` words that set the documents holding it apart from all others.
+
+    With p the share of a tag's documents that hold a word and q that of all documents, the
+    score is (p - q) * p / q. Pairs in fewer than ``min_docs`` documents are left out.
+    """
+    tags = F.array_distinct(F.transform(text_hashtags(F.col("text")), F.lower))
+    # A null among the tags stands for the document itself, and one among the words for the tag.
+    none = F.array(F.lit(None).cast("string"))
+    found = docs.select(F.explode(F.concat(none, tags)).alias("hashtag"), F.concat(none, plain_words(F.col("text"))).alias("words"))
+    counts = found.select("hashtag", F.explode("words").alias("word")).groupBy("hashtag", "word").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(docs.sparkSession)
+    counts = counts.checkpoint()
+    n_docs = counts.filter("hashtag is null and word is null").agg(F.max("n")).scalar()
+    of_tag = counts.filter("hashtag is not null and word is null").select("hashtag", F.col("n").alias("n_tag"))
+    of_word = counts.filter("hashtag is null and word is not null").select("word", F.col("n").alias("n_word"))
+    pairs = counts.filter(F.col("n") >= min_docs).withColumnRenamed("n", "n_both").join(of_tag, "hashtag").join(of_word, "word")
+    p, q = F.col("n_both") / F.col("n_tag"), F.col("n_word") / n_docs
+    scored = pairs.withColumn("score", F.round((p - q) * p / q, 6)).filter("score > 0")
+    best = Window.partitionBy("hashtag").orderBy(F.col("score").desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("hashtag", "rank", "word", "n_both", "n_word", "score"))
+
+
 def top_per_group(counts: DataFrame, group_col: str, k: int, value_col: str = "tag",
                   count_col: str = "n", rank_col: str = "rank") -> DataFrame:
     """The ``k`` largest counts per group, ties by value in code-point order.

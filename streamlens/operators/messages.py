@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.messages import (
-    CONTROL_MEMBER, KIND_CONTROL, KIND_POST, KIND_REJECT, checked_members, decode_status, message_kind, status_columns,
+    CONTROL_MEMBER, KIND_CONTROL, KIND_POST, KIND_REJECT, checked_members, decode_status, further_columns, message_kind, status_columns,
 )
 from streamlens.schemas import MESSAGE_COORDINATES, POST_COLUMNS
 
 
-def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool = True) -> DataFrame:
+def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool = True, further: Sequence[str] = ()) -> DataFrame:
     """One row per message with its kind and decoded status fields.
 
     Output: coordinates, received_at, value, kind, reason (reject reason or
@@ -28,6 +28,7 @@ def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool
     created_at, language, tags (lower-cased hashtags). Columns a
     caller does not select are pruned by the optimizer. With ``dedupe=False`` the
     caller can filter first and drop repeated messages afterwards with ``unique``.
+    ``further`` names columns of ``further_columns`` to add.
     """
     carried = [*MESSAGE_COORDINATES, "received_at", "value"]
     parsed = raw.select(*carried, decode_status(F.col("value")).alias("status"))
@@ -37,6 +38,7 @@ def decode_messages(raw: DataFrame, control: str = CONTROL_MEMBER, dedupe: bool
         *carried,
         message_kind(F.col("value"), F.col("m.has_limit"), cols["reason"], control).alias("kind"),
         *[c.alias(n) for n, c in cols.items()],
+        *[further_columns(F.col("status"))[n].alias(n) for n in further],
     )
     out = out.withColumn("reason", F.when(F.col("kind") == KIND_REJECT, F.col("reason")))
     return unique(out) if dedupe else out
@@ -105,6 +107,40 @@ def first_arrivals(posts_df: DataFrame) -> DataFrame:
                     "first.received_at", "n_copies"))
 
 
+def withheld_posts(notices: DataFrame) -> DataFrame:
+    """Posts withheld per hour according to limit notices (``limit_ms``, ``limit_track``).
+
+    ``limit_track`` counts the posts withheld since the connection opened, so each notice adds
+    its rise over the notice before, or all of it where the count fell or there is none before.
+    Notices are compared within their hour; only one row per hour meets the hour before.
+    """
+    def added(track: str, before: str) -> Column:
+        return F.col(track) - F.when(F.col(before) <= F.col(track), F.col(before)).otherwise(0)
+
+    order = ["limit_ms", "limit_track"]
+    hour = F.date_trunc("hour", F.timestamp_millis("limit_ms")).alias("hour_start")
+    rows = notices.filter(F.col("limit_ms").isNotNull() & F.col("limit_track").isNotNull()).select(*order).distinct().select(*order, hour)
+    rows = rows.withColumn("before", F.lag("limit_track").over(Window.partitionBy("hour_start").orderBy(*order)))
+    hours = rows.groupBy("hour_start").agg(
+        F.coalesce(F.sum(F.when(F.col("before").isNotNull(), added("limit_track", "before"))), F.lit(0)).alias("later"),
+        F.min_by("limit_track", F.struct(*order)).alias("first"),
+        F.max_by("limit_track", F.struct(*order)).alias("last"))
+    hours = hours.withColumn("before", F.lag("last").over(Window.orderBy("hour_start")))
+    return hours.select("hour_start", (F.col("later") + added("first", "before")).alias("n_withheld"))
+
+
+def completeness(messages: DataFrame) -> DataFrame:
+    """Per hour, the statuses received, by creation time, and those withheld by the source.
+
+    Hours without posts or without notices count zero of them. Repeated messages change nothing.
+    """
+    received = (messages.filter((F.col("kind") == KIND_POST) & F.col("status_id").isNotNull())
+                .groupBy(F.date_trunc("hour", "created_at").alias("hour_start"))
+                .agg(F.count_distinct("status_id").alias("n_received")))
+    both = received.unionByName(withheld_posts(controls(messages)), allowMissingColumns=True)
+    return both.groupBy("hour_start").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_received", "n_withheld")))
+
+
 def arrival_lag_quantiles(posts_df: DataFrame, levels: Sequence[float] = (0.5, 0.9, 0.99),
                           accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of delivery lag (received_at - created_at, seconds) per topic.

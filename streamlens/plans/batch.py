@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.messages import CONTROL_MEMBER, CONTROL_SUBSTRING
-from streamlens.functions.text import matches_terms
+from streamlens.functions.text import matches_terms, mentioned_accounts
 from streamlens.operators import delimited, documents, explore, graph, hashtags, language, messages
 from streamlens.operators.ranking import top_k, with_positions
 from streamlens.schemas import MESSAGE_COORDINATES
-from streamlens.session import prepare
+from streamlens.session import checkpoint_root, prepare
 from streamlens.sources.lines import glob_to_like, select_files
 from streamlens.sources.profiles import load_profiles
 from streamlens.sources.tables import read_raw_messages, read_table
@@ -105,6 +105,13 @@ def message_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.kind_counts(decoded(spark, tables_dir))
 
 
+def stream_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the statuses received and those that the source withheld."""
+    prepare(spark)
+    raw = read_raw_messages(spark, tables_dir)
+    return messages.completeness(messages.decode_messages(raw, dedupe=False, further=["limit_track", "limit_ms"]))
+
+
 def dedupe_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival of each status id and its number of copies (batch form)."""
     return messages.first_arrivals(post_frame(spark, tables_dir))
@@ -165,6 +172,24 @@ def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return hashtags.rising_tags(tagged_posts(spark, tables_dir), k)
 
 
+def hashtag_significant_words(spark: SparkSession, tables_dir: str, k: int = 10, min_docs: int = 3) -> DataFrame:
+    """Per hashtag, the words that set its posts apart from all others."""
+    return hashtags.significant_words(documents_frame(spark, tables_dir), k, min_docs)
+
+
+def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by influence: being mentioned by influential accounts counts for more."""
+    prepare(spark)
+    raw = read_raw_messages(spark, tables_dir)
+    # Accounts and links are sets, so repeated messages needn't be dropped first.
+    posts = messages.posts(messages.decode_messages(raw, dedupe=False, further=["screen_name"]), ["screen_name"]).filter("screen_name is not null")
+    pairs = posts.select(F.lower("screen_name").alias("src"), F.explode_outer(mentioned_accounts(F.col("text"))).alias("dst"))
+    checkpoint_root(spark)
+    pairs = pairs.distinct().checkpoint()
+    accounts = pairs.select(F.explode(F.array("src", "dst")).alias("node")).filter("node is not null").distinct()
+    return graph.influence(accounts, pairs.filter("src != dst")).withColumnRenamed("node", "screen_name")
+
+
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user name: posts, active span, distinct tags and languages."""
     return hashtags.user_activity(tagged_posts(spark, tables_dir))

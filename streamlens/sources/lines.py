@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.operators.ranking import with_positions
+from streamlens.session import checkpoint_root
+
 
 def read_text_lines(spark: SparkSession, path_glob: str) -> DataFrame:
     """Read every file matching ``path_glob`` as lines: line_id, file_name, value.
@@ -21,6 +24,16 @@ def read_text_lines(spark: SparkSession, path_glob: str) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a folder's files with their place, ``line_no`` from 1, in order of file name and line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"), F.col("value").alias("line"))
+    checkpoint_root(spark)
+    placed = with_positions(lines, [F.col("_file"), F.col("_block"), F.col("_line")], "line_no")
+    return placed.select(F.col("line_no").cast("bigint").alias("line_no"), "line")
+
+
 def select_files(lines: DataFrame, name_glob: str | None) -> DataFrame:
     """Keep the lines of files whose name matches a shell-style glob."""
     if name_glob is None:
