@@ -3,8 +3,7 @@
 Each function runs the streaming job of ``streamlens.streaming.jobs`` over the
 ``raw_messages`` table with an ``availableNow`` trigger, into a fresh run
 folder under the checkpoint root, and returns what its sink holds afterwards.
-For window counts that includes the windows still open in the checkpointed
-state, i.e. the result once every window has closed.
+Windows still open at the end of the table are closed there.
 """
 
 from __future__ import annotations
@@ -22,11 +21,9 @@ from streamlens.sinks.topics import TopicSink
 from streamlens.sources.tables import read_table, table_path
 from streamlens.streaming import jobs
 from streamlens.streaming.sources import landed_message_stream
-from streamlens.streaming.windows import open_windows, read_emitted
+from streamlens.streaming.windows import PublishedCounts
 
 REPLAY = {"availableNow": True}
-#: A replay may meet its files in any order, so no window is closed before the end.
-REPLAY_SLACK = "3650 days"
 ROUNDTRIP_TOPICS = ("status_stream", "status_backfill")
 COPY_TOPIC = "status_copy"
 RELAY_TERMS = ("a",)
@@ -49,12 +46,6 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def _window_result(spark: SparkSession, out_dir: str, checkpoint: str, by: Sequence[str],
-                   schema: str) -> DataFrame:
-    emitted = read_emitted(spark, out_dir, schema)
-    return emitted.unionByName(open_windows(spark, checkpoint, by).select(*emitted.columns))
-
-
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts table after ingesting the whole stream (rejects quarantined beside it)."""
     root = run_dir(spark, "ingest")
@@ -131,38 +122,48 @@ def stream_status_first_arrivals(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_hashtag_trends(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Hourly co-hashtag counts of the stream, late occurrences dropped."""
     root = run_dir(spark, "trends")
-    _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), f"{root}/windows", f"{root}/late",
-                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, slack=REPLAY_SLACK, trigger=REPLAY))
-    return _window_result(spark, f"{root}/windows", f"{root}/checkpoint/windows", ["tag"],
-                          "window_start timestamp, window_end timestamp, tag string, n bigint")
+    counts = PublishedCounts(spark, f"{root}/windows", ["tag"])
+    _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), counts, f"{root}/late", f"{root}/checkpoint",
+                                      TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+    counts.finish()
+    return counts.windows()
 
 
 def late_occurrences(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Tracked-post hashtag occurrences that arrived too late to be counted."""
     root = run_dir(spark, "late")
-    _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), f"{root}/windows", f"{root}/late",
-                                      f"{root}/checkpoint", TRACKED, EXCLUDED, lateness=lateness, slack=REPLAY_SLACK, trigger=REPLAY))
-    return spark.read.parquet(f"{root}/late")
+    counts = PublishedCounts(spark, f"{root}/windows", ["tag"])
+    _await(jobs.start_hashtag_windows(message_stream(spark, tables_dir), counts, f"{root}/late", f"{root}/checkpoint",
+                                      TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+    return spark.read.option("basePath", f"{root}/late").parquet(f"{root}/late/batch_id=*").drop("batch_id")
+
+
+def hashtag_trend_corrections(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Every publication of the hourly co-hashtag counts: the first at a window's close, then corrections by late posts."""
+    root = run_dir(spark, "corrections")
+    counts = PublishedCounts(spark, f"{root}/windows", ["tag"])
+    _await(jobs.start_corrected_hashtag_windows(message_stream(spark, tables_dir), counts, f"{root}/checkpoint",
+                                                TRACKED, EXCLUDED, lateness=lateness, trigger=REPLAY))
+    counts.finish()
+    return counts.corrections().select("window_start", "tag", "published_at", "n_new", "n")
 
 
 def stream_post_histogram(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Posts per creation hour and language on the stream, late posts dropped."""
     root = run_dir(spark, "histogram")
-    _await(jobs.start_post_histogram(message_stream(spark, tables_dir), f"{root}/windows",
-                                     f"{root}/checkpoint", lateness=lateness, slack=REPLAY_SLACK, trigger=REPLAY))
-    return _window_result(spark, f"{root}/windows", f"{root}/checkpoint", ["language"],
-                          "window_start timestamp, window_end timestamp, language string, n bigint")
+    counts = PublishedCounts(spark, f"{root}/windows", ["language"])
+    _await(jobs.start_post_histogram(message_stream(spark, tables_dir), counts, f"{root}/checkpoint", lateness=lateness, trigger=REPLAY))
+    counts.finish()
+    return counts.windows()
 
 
 def android_hashtag_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Other hashtags on #android posts per five-second arrival batch."""
     root = run_dir(spark, "batches")
-    _await(jobs.start_arrival_batches(message_stream(spark, tables_dir), f"{root}/batches",
-                                      f"{root}/checkpoint", TRACKED, EXCLUDED, delay=REPLAY_SLACK, trigger=REPLAY))
-    emitted = read_emitted(spark, f"{root}/batches", "batch_start timestamp, tag string, n bigint")
-    still_open = open_windows(spark, f"{root}/checkpoint", ["tag"]).select(
-        F.col("window_start").alias("batch_start"), "tag", "n")
-    return emitted.unionByName(still_open)
+    counts = PublishedCounts(spark, f"{root}/batches", ["tag"])
+    _await(jobs.start_arrival_batches(message_stream(spark, tables_dir), counts, f"{root}/checkpoint", TRACKED, EXCLUDED, trigger=REPLAY))
+    counts.finish()
+    return counts.windows().select(F.col("window_start").alias("batch_start"), "tag", "n")
 
 
 def dedupe_statuses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,25 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.functions.messages import decode_status, is_json_object, string_member
+from streamlens.functions.messages import KIND_POST, decode_status, is_json_object, string_member
 from streamlens.functions.text import matches_terms
 from streamlens.operators import documents, language, messages
+from streamlens.operators.hashtags import explode_tags
 from streamlens.schemas import MESSAGE_COORDINATES, POST_COLUMNS
 from streamlens.sinks.documents import DocumentIndex
 from streamlens.sinks.keyed import KeyedTable
 from streamlens.sinks.topics import TopicSink
-from streamlens.streaming.sources import unique_stream_messages, unique_stream_posts_by_creation
+from streamlens.streaming.sources import unique_stream_messages
 from streamlens.streaming.windows import (
-    count_windows, on_time, start_windowed_counts, tracked_occurrences, with_window,
+    PublishedCounts, due_at_close, due_at_close_or_next_hour, start_published_counts, with_window,
 )
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
 
 
-#: How far out of order messages may land before a window that lacks them is closed.
-LANDING_SLACK = "1 day"
-
-
 def writer_id(checkpoint: str) -> str:
     """Name under which a job writes to a shared sink: the same after every restart."""
     return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
@@ -189,54 +186,69 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
 
 # --- windows ------------------------------------------------------------------------
 
-def start_hashtag_windows(stream: DataFrame, out_dir: str, late_dir: str, checkpoint: str,
+def _tracked_tags(stream: DataFrame, terms: Sequence[str], excluded: Sequence[str]) -> DataFrame:
+    """One row per message with its hashtags to count: none unless it is a post tracking ``terms``."""
+    tracked = (F.col("kind") == KIND_POST) & matches_terms(F.col("text"), terms)
+    # Positions count all tags of the post, so excluded ones are blanked out instead of removed.
+    tags = F.transform("tags", lambda tag: F.when(~tag.isin([term.lower() for term in excluded]), tag))
+    return unique_stream_messages(stream).select(*MESSAGE_COORDINATES, "received_at", "created_at", F.when(tracked, tags).alias("tags"))
+
+
+def _tag_occurrences(batch: DataFrame) -> DataFrame:
+    return explode_tags(batch, [*MESSAGE_COORDINATES, "received_at", "created_at"]).filter(F.col("tag").isNotNull())
+
+
+def start_hashtag_windows(stream: DataFrame, counts: PublishedCounts, late_dir: str, checkpoint: str,
                           terms: Sequence[str] = ("#android",), excluded: Sequence[str] = ("android",),
-                          width: str = "1 hour", lateness: str = "10 minutes", slack: str = LANDING_SLACK,
-                          trigger: dict = {"processingTime": "5 seconds"}) -> list[StreamingQuery]:
-    """Hourly co-hashtag counts on creation time; late occurrences go to ``late_dir``.
-
-    Two queries share the source: the window counts (append mode, each window
-    emitted once after the watermark passes its end plus ``lateness`` and
-    ``slack``) and the audit of occurrences that arrived too late, which has no
-    watermark and so misses none.
+                          width: str = "1 hour", lateness: str = "10 minutes",
+                          trigger: dict = {"processingTime": "5 seconds"}) -> StreamingQuery:
+    """Hourly co-hashtag counts on creation time, published when a window closes.
+
+    A window closes ``lateness`` after its end; occurrences that arrived later go to ``late_dir``.
     """
-    delay = _sum_delay(width, lateness, slack)
-    occ = tracked_occurrences(unique_stream_posts_by_creation(stream, delay), terms, excluded, width)
-    counts = count_windows(occ.filter(on_time(lateness)), "created_at", width, ["tag"])
-    q1 = start_windowed_counts(counts, out_dir, checkpoint + "/windows", trigger)
-    every = tracked_occurrences(messages.posts(unique_stream_messages(stream), ["tags"]), terms, excluded, width)
-    late = every.filter(~on_time(lateness)).select(
-        *MESSAGE_COORDINATES, "position", "tag", "window_start", "received_at")
-    q2 = (late.writeStream.format("parquet").option("path", late_dir)
-          .option("checkpointLocation", checkpoint + "/late").trigger(**trigger).start())
-    return [q1, q2]
-
-
-def start_post_histogram(stream: DataFrame, out_dir: str, checkpoint: str, width: str = "1 hour",
-                         lateness: str = "10 minutes", slack: str = LANDING_SLACK,
-                         trigger: dict = {"processingTime": "5 seconds"}) -> StreamingQuery:
+    def occurrences(batch: DataFrame) -> DataFrame:
+        return with_window(_tag_occurrences(batch), "created_at", width).withColumn("due_at", due_at_close(lateness))
+
+    return start_published_counts(_tracked_tags(stream, terms, excluded), occurrences, counts, checkpoint, trigger, late_dir,
+                                  [*MESSAGE_COORDINATES, "position", "tag", "window_start", "received_at"])
+
+
+def start_corrected_hashtag_windows(stream: DataFrame, counts: PublishedCounts, checkpoint: str,
+                                    terms: Sequence[str] = ("#android",), excluded: Sequence[str] = ("android",),
+                                    width: str = "1 hour", lateness: str = "10 minutes",
+                                    trigger: dict = {"processingTime": "5 seconds"}) -> StreamingQuery:
+    """As ``start_hashtag_windows``, but late occurrences correct their window at the next full hour."""
+    def occurrences(batch: DataFrame) -> DataFrame:
+        return with_window(_tag_occurrences(batch), "created_at", width).withColumn("due_at", due_at_close_or_next_hour(lateness))
+
+    return start_published_counts(_tracked_tags(stream, terms, excluded), occurrences, counts, checkpoint, trigger)
+
+
+def start_post_histogram(stream: DataFrame, counts: PublishedCounts, checkpoint: str, width: str = "1 hour",
+                         lateness: str = "10 minutes", trigger: dict = {"processingTime": "5 seconds"}) -> StreamingQuery:
     """Posts per creation hour and supplied language, late posts dropped."""
-    delay = _sum_delay(width, lateness, slack)
-    p = with_window(unique_stream_posts_by_creation(stream, delay), "created_at", width)
-    counts = count_windows(p.filter(on_time(lateness)), "created_at", width, ["language"])
-    return start_windowed_counts(counts, out_dir, checkpoint, trigger)
+    rows = unique_stream_messages(stream).select("received_at", F.when(F.col("kind") == KIND_POST, F.col("created_at")).alias("created_at"), "language")
+
+    def occurrences(batch: DataFrame) -> DataFrame:
+        return with_window(batch.filter("created_at is not null"), "created_at", width).withColumn("due_at", due_at_close(lateness))
 
+    return start_published_counts(rows, occurrences, counts, checkpoint, trigger)
 
-def start_arrival_batches(stream: DataFrame, out_dir: str, checkpoint: str,
+
+def start_arrival_batches(stream: DataFrame, counts: PublishedCounts, checkpoint: str,
                           terms: Sequence[str] = ("#android",), excluded: Sequence[str] = ("android",),
-                          batch_width: str = "5 seconds", delay: str = LANDING_SLACK,
-                          trigger: dict = {"processingTime": "5 seconds"}, show_rows: int = 10) -> StreamingQuery:
+                          batch_width: str = "5 seconds", trigger: dict = {"processingTime": "5 seconds"},
+                          show_rows: int = 10) -> StreamingQuery:
     """Counts of the other hashtags on tracked posts per arrival batch, starting from zero.
 
     A batch is a tumbling ``batch_width`` window of arrival time, so counts
     never carry over and a replay gives the same batches. The first
-    ``show_rows`` counts of each emitted batch are printed.
+    ``show_rows`` counts published at a time are printed.
     """
-    msgs = unique_stream_messages(stream.withWatermark("received_at", delay))
-    occ = tracked_occurrences(messages.posts(msgs, ["tags"]), terms, excluded, "1 hour")
-    counts = (count_windows(occ, "received_at", batch_width, ["tag"])
-              .select(F.col("window_start").alias("batch_start"), "tag", "n"))
-    return start_windowed_counts(counts, out_dir, checkpoint, trigger, show_rows=show_rows)
+    def occurrences(batch: DataFrame) -> DataFrame:
+        return with_window(_tag_occurrences(batch), "received_at", batch_width).withColumn("due_at", F.col("window_end"))
+
+    return start_published_counts(_tracked_tags(stream, terms, excluded), occurrences, counts, checkpoint, trigger, show_rows=show_rows)
 
 
 # --- status de-duplication ----------------------------------------------------------
@@ -307,16 +319,3 @@ def start_relay(stream: DataFrame, terms: Sequence[str], sink: TopicSink, checkp
                   .filter(is_json_object(F.col("value"), F.col("s"))
                           & matches_terms(string_member(F.col("s"), "text"), terms)))
     return sink.start(qualifying.select("value"), checkpoint, trigger)
-
-
-_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-
-
-def _seconds(expr: str) -> int:
-    """Seconds in an interval such as ``10 minutes`` or ``1 hour``."""
-    n, unit = expr.split()
-    return int(n) * _UNIT_SECONDS[unit.rstrip("s")]
-
-
-def _sum_delay(*exprs: str) -> str:
-    return f"{sum(_seconds(e) for e in exprs)} seconds"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.messages import CONTROL_MEMBER, KIND_POST
+from streamlens.functions.messages import CONTROL_MEMBER
 from streamlens.operators.messages import decode_messages
 from streamlens.schemas import MESSAGE_COORDINATES, RAW_MESSAGE
 from streamlens.sources.tables import kafka_records
@@ -40,9 +40,3 @@ def unique_stream_messages(stream: DataFrame, control: str = CONTROL_MEMBER) ->
     discarded for arriving late or out of order, however the files land.
     """
     return decode_messages(stream, control, dedupe=False).dropDuplicates(MESSAGE_COORDINATES)
-
-
-def unique_stream_posts_by_creation(stream: DataFrame, delay: str) -> DataFrame:
-    """Post messages, each once, with the stream's watermark on ``created_at`` for windows of that time."""
-    decoded = decode_messages(stream, CONTROL_MEMBER, dedupe=False)
-    return decoded.filter(F.col("kind") == KIND_POST).withWatermark("created_at", delay).dropDuplicates(MESSAGE_COORDINATES)

@@ -1,26 +1,24 @@
-"""Event-time and arrival-time window counts on streams, emitted once per window.
-
-An occurrence is on time when its message arrived before its window's end
-plus the allowed lateness; later ones are set aside, never moved to another
-window. That rule is a per-row predicate, so the counted set does not depend
-on how micro-batches fall. Windows are emitted in append mode once the
-watermark passes them; ``open_windows`` reads those still held in the
-checkpointed state (useful at the end of a bounded replay).
+"""Counts of a stream that are published once their time has come, and never lose an occurrence.
+
+Every counted occurrence gets the time at which it is due: the close of its window where it
+arrived by then. That is a rule for each row alone, so it doesn't matter how micro-batches
+fall. What is due once the arrivals of a batch have passed that time is published with the batch;
+the rest waits, already added up, for a later one. An occurrence that lands after its window was
+published is published in the next batch, as an addition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.operators.hashtags import co_tags
-from streamlens.schemas import MESSAGE_COORDINATES
+from streamlens.sinks.storage import has_data
 
 
-def _interval(expr: str):
+def _interval(expr: str) -> Column:
     return F.expr(f"INTERVAL {expr}")
 
 
@@ -29,62 +27,92 @@ def with_window(df: DataFrame, time_col: str, width: str) -> DataFrame:
     return df.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
 
 
-def on_time(lateness: str):
-    return F.col("received_at") < F.col("window_end") + _interval(lateness)
+def due_at_close(lateness: str) -> Column:
+    """The window's end plus ``lateness``; null for what arrived later than that."""
+    close = F.col("window_end") + _interval(lateness)
+    return F.when(F.col("received_at") < close, close)
+
+
+def due_at_close_or_next_hour(lateness: str) -> Column:
+    """As ``due_at_close``, but what arrived later is due at the next full hour."""
+    return F.coalesce(due_at_close(lateness), F.date_trunc("hour", "received_at") + _interval("1 hour"))
+
+
+class PublishedCounts:
+    """Counts per window and ``by`` under ``path/batch_id=N/published=true|false``.
+
+    The rows with ``published=false`` are those still waiting after batch N. A retried batch
+    replaces its own folder, and reads only that of the batch before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.keys = ["window_start", "window_end", *by, "due_at"]
+        columns = [f"`{key}` {'string' if key in by else 'timestamp'}" for key in self.keys]
+        self._schema = ", ".join([*columns, "n bigint", "batch_id bigint", "published boolean"])
+
+    def _rows(self) -> DataFrame:
+        if not has_data(self.spark, self.path):
+            return self.spark.createDataFrame([], self._schema)
+        return self.spark.read.schema(self._schema).parquet(self.path)
+
+    def _waiting(self, batch_id: int) -> DataFrame:
+        folder = f"{self.path}/batch_id={batch_id}/published=false"
+        if not has_data(self.spark, folder):
+            return self.spark.createDataFrame([], self._schema).select(*self.keys, "n")
+        return self.spark.read.schema(self._schema).parquet(folder).select(*self.keys, "n")
+
+    def write_batch(self, occurrences: DataFrame, batch_id: int, arrived_until: int | None) -> None:
+        """Add one batch and publish what is due at ``arrived_until`` (microseconds; None publishes everything)."""
+        counts = occurrences.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("n"))
+        self._write(self._waiting(batch_id - 1).unionByName(counts), batch_id, arrived_until)
+
+    def _write(self, counts: DataFrame, batch_id: int, arrived_until: int | None) -> None:
+        due = F.lit(True) if arrived_until is None else F.unix_micros("due_at") <= arrived_until
+        (counts.groupBy(*self.keys).agg(F.sum("n").alias("n")).withColumn("published", due)
+         .write.mode("overwrite").partitionBy("published").parquet(f"{self.path}/batch_id={batch_id}"))
+
+    def finish(self) -> None:
+        """Close all windows, as the stream has ended. Should it go on, its next batch replaces this one."""
+        last = self._rows().agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self._write(self._waiting(last), last + 1, None)
 
+    def published_by(self, batch_id: int) -> DataFrame:
+        return self._rows().filter(F.col("published") & (F.col("batch_id") == batch_id)).select(*self.keys, "n")
 
-def tracked_occurrences(posts_df: DataFrame, terms: Sequence[str], excluded: Sequence[str],
-                        width: str) -> DataFrame:
-    """Tag occurrences on tracked posts with their creation window and arrival time."""
-    occ = co_tags(posts_df, terms, excluded,
-                  [*MESSAGE_COORDINATES, "received_at", "created_at"])
-    return with_window(occ, "created_at", width)
+    def windows(self) -> DataFrame:
+        """Published counts per window."""
+        keys = self.keys[:-1]
+        return self._rows().filter("published").groupBy(*keys).agg(F.sum("n").alias("n"))
 
+    def corrections(self) -> DataFrame:
+        """Each publication of a window: what it added (``n_new``) and the count from then on (``n``)."""
+        added = self._rows().filter("published").groupBy(*self.keys).agg(F.sum("n").alias("n_new"))
+        so_far = Window.partitionBy(*self.keys[:-1]).orderBy("due_at")
+        return added.withColumn("n", F.sum("n_new").over(so_far)).withColumnRenamed("due_at", "published_at")
 
-def count_windows(rows: DataFrame, time_col: str, width: str, by: Sequence[str]) -> DataFrame:
-    """Append-mode counts per window of ``time_col`` (which carries the watermark) and ``by``."""
-    return (rows
-            .groupBy(F.window(time_col, width).alias("w"), *by)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *by, "n"))
 
+def start_published_counts(rows: DataFrame, occurrences: Callable[[DataFrame], DataFrame], counts: PublishedCounts,
+                           checkpoint: str, trigger: dict, late_dir: str | None = None, late_columns: Sequence[str] = (),
+                           show_rows: int = 0) -> StreamingQuery:
+    """Count the ``occurrences`` of each batch of ``rows``; those without ``due_at`` go to ``late_dir``.
 
-def start_windowed_counts(counts: DataFrame, out_dir: str, checkpoint: str, trigger: dict,
-                          show_rows: int = 0, name: str | None = None) -> StreamingQuery:
-    """Write each batch of closed windows to ``out_dir/batch_id=N`` (replaced on retry)."""
+    All ``rows`` move the time on, so a window also closes when nothing more is counted in it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            arrived_until = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            found = occurrences(batch)
+            if late_dir:
+                found.filter("due_at is null").select(*late_columns).write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
+            # Without arrivals nothing falls due.
+            counts.write_batch(found.filter("due_at is not null"), batch_id, arrived_until or 0)
             if show_rows:
-                batch.show(show_rows, truncate=False)
-            batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+                counts.published_by(batch_id).drop("due_at").orderBy("window_start", F.col("n").desc()).show(show_rows, truncate=False)
         finally:
             batch.unpersist()
 
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return writer.foreachBatch(write).trigger(**trigger).start()
-
-
-def read_emitted(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    from streamlens.sinks.storage import has_data
-    if not has_data(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", out_dir).parquet(out_dir + "/batch_id=*").drop("batch_id")
-
-
-def open_windows(spark: SparkSession, checkpoint: str, by: Sequence[str]) -> DataFrame:
-    """Windows still held in the aggregation state of ``checkpoint``."""
-    meta = spark.read.format("state-metadata").load(checkpoint).collect()
-    for op in sorted({(r["operatorId"], r["operatorName"]) for r in meta}):
-        st = spark.read.format("statestore").option("operatorId", op[0]).load(checkpoint)
-        key_fields = st.schema["key"].dataType.fieldNames()
-        if "w" in key_fields or "window" in key_fields:
-            w = "w" if "w" in key_fields else "window"
-            count_field = st.schema["value"].dataType.fieldNames()[0]
-            return st.select(F.col(f"key.{w}.start").alias("window_start"),
-                             F.col(f"key.{w}.end").alias("window_end"),
-                             *[F.col(f"key.{b}").alias(b) for b in by],
-                             F.col(f"value.{count_field}").cast("bigint").alias("n"))
-    raise ValueError(f"no window aggregation state under {checkpoint}")
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(**trigger).start()

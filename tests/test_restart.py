@@ -1,7 +1,9 @@
 """Stream jobs stopped and restarted from their checkpoint neither lose nor repeat rows."""
 
+import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from streamlens.schemas import MESSAGE_COORDINATES
 from streamlens.session import prepare
 from streamlens.streaming import jobs
 from streamlens.streaming.sources import landed_message_stream
-from streamlens.streaming.windows import open_windows, read_emitted
+from streamlens.streaming.windows import PublishedCounts
 
 REPLAY = {"availableNow": True}
 
@@ -31,20 +33,32 @@ def _land_in_parts(spark, tables_dir, landing, parts=3):
     return out
 
 
+def plain_corrections(occurrences):
+    hour = dt.timedelta(hours=1)
+    added = Counter()
+    for tag, created, received in occurrences:
+        start = created.replace(minute=0, second=0, microsecond=0)
+        close = start + hour + dt.timedelta(minutes=10)
+        added[start, tag, close if received < close else received.replace(minute=0, second=0, microsecond=0) + hour] += 1
+    return sorted((*key, n, sum(m for other, m in added.items() if other[:2] == key[:2] and other[2] <= key[2])) for key, n in added.items())
+
+
 def test_ingest_and_windows_survive_restarts(spark, data_root):
     prepare(spark)
     tables_dir = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="restart-")
     landing = os.path.join(root, "landing")
     parts = _land_in_parts(spark, tables_dir, landing)
+    counts, corrected = PublishedCounts(spark, f"{root}/win", ["tag"]), PublishedCounts(spark, f"{root}/corrected", ["tag"])
     for i, part in enumerate(parts):
         part.coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
         stream = landed_message_stream(spark, os.path.join(landing, "*"))
         jobs.start_ingest(stream, f"{root}/posts", f"{root}/rejects", f"{root}/ckpt-ingest", REPLAY) \
             .awaitTermination()
-        for q in jobs.start_hashtag_windows(stream, f"{root}/win", f"{root}/late", f"{root}/ckpt-win",
-                                            trigger=REPLAY):
-            q.awaitTermination()
+        jobs.start_hashtag_windows(stream, counts, f"{root}/late", f"{root}/ckpt-win", trigger=REPLAY).awaitTermination()
+        jobs.start_corrected_hashtag_windows(stream, corrected, f"{root}/ckpt-corrected", trigger=REPLAY).awaitTermination()
+        if i == 1:
+            counts.finish()  # too early: the stream goes on
 
     posts = spark.read.option("basePath", f"{root}/posts").parquet(f"{root}/posts/batch_id=*").drop("batch_id")
     want = batch.parse_posts(spark, tables_dir)
@@ -52,10 +66,13 @@ def test_ingest_and_windows_survive_restarts(spark, data_root):
     assert posts.select(*MESSAGE_COORDINATES).distinct().count() == posts.count()
     assert sorted(map(tuple, posts.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
-    emitted = read_emitted(spark, f"{root}/win", "window_start timestamp, window_end timestamp, tag string, n bigint")
-    # A window is emitted once: no (window, tag) twice across batches.
+    assert counts.windows().count() > 0  # windows close while the stream runs
+    counts.finish()
+    corrected.finish()
+    # A window is published once: no (window, tag) twice across batches.
+    emitted = spark.read.parquet(f"{root}/win").filter("published = 'true'")
     assert emitted.groupBy("window_start", "tag").count().filter("count > 1").count() == 0
-    final = emitted.unionByName(open_windows(spark, f"{root}/ckpt-win/windows", ["tag"]).select(*emitted.columns))
+    final = counts.windows()
     occ = hashtags.co_tags(messages.posts(batch.decoded(spark, tables_dir), ["tags"]), ["#android"],
                            ["android"], ["created_at", "received_at"])
     w = F.window("created_at", "1 hour")
@@ -63,6 +80,8 @@ def test_ingest_and_windows_survive_restarts(spark, data_root):
     expected = occ.filter(on_time).groupBy(w.start.alias("window_start"), w.end.alias("window_end"), "tag") \
         .agg(F.count(F.lit(1)).alias("n"))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+    published = corrected.corrections().select("window_start", "tag", "published_at", "n_new", "n")
+    assert sorted(map(tuple, published.collect())) == plain_corrections(occ.select("tag", "created_at", "received_at").collect())
 
 
 def _landed_with_one_topic_last(spark, tables_dir, landing, parts=20):
@@ -78,17 +97,16 @@ def _landed_with_one_topic_last(spark, tables_dir, landing, parts=20):
 
 def test_no_job_loses_messages_that_land_late(spark, data_root):
     from streamlens.sinks.documents import DocumentIndex
-    from streamlens.plans.streams import REPLAY_SLACK
 
     prepare(spark)
     tables_dir = os.path.join(data_root, "sf0.001")
     root = tempfile.mkdtemp(prefix="late-")
     stream = _landed_with_one_topic_last(spark, tables_dir, f"{root}/landing")
-    index = DocumentIndex(spark, f"{root}/index")
+    index, counts = DocumentIndex(spark, f"{root}/index"), PublishedCounts(spark, f"{root}/win", ["tag"])
     queries = [
         jobs.start_ingest(stream, f"{root}/posts", f"{root}/rejects", f"{root}/ckpt-ingest", REPLAY),
         jobs.start_document_sink(stream, index, f"{root}/ckpt-index", REPLAY),
-        *jobs.start_hashtag_windows(stream, f"{root}/win", f"{root}/late", f"{root}/ckpt-win", slack=REPLAY_SLACK, trigger=REPLAY),
+        jobs.start_hashtag_windows(stream, counts, f"{root}/late", f"{root}/ckpt-win", trigger=REPLAY),
     ]
     for query in queries:
         query.awaitTermination()
@@ -96,7 +114,8 @@ def test_no_job_loses_messages_that_land_late(spark, data_root):
     want = batch.parse_posts(spark, tables_dir)
     assert sorted(map(tuple, posts.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
     assert sorted(map(tuple, index.read().collect())) == sorted(map(tuple, batch.post_documents(spark, tables_dir).select("doc_id", "json").collect()))
-    counted = open_windows(spark, f"{root}/ckpt-win/windows", ["tag"]).agg(F.sum("n")).first()[0] or 0
+    counts.finish()
+    counted = counts.windows().agg(F.sum("n")).first()[0] or 0
     late = spark.read.parquet(f"{root}/late").count()
     assert counted + late == batch.hashtag_trends(spark, tables_dir).agg(F.sum("n")).first()[0]
 
