@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.plans.batch import EXCLUDED, PROFILED_CHARS, SEARCH_TERMS, TRACKED, profile_model
+from streamlens.schemas import CELL
 from streamlens.session import prepare, run_dir
 from streamlens.sinks.documents import DocumentIndex
 from streamlens.sinks.keyed import KeyedTable
@@ -82,6 +83,18 @@ def keyed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current()
 
 
+def keyed_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions the keyed table holds after the stream's upserts, compacted while they ran and after them."""
+    root = run_dir(spark, "compaction")
+    table = KeyedTable(spark, f"{root}/keyed")
+    table.create_if_absent(initial=read_table(spark, tables_dir, "cell_store"))
+    upserts = jobs.start_cell_upsert(message_stream(spark, tables_dir), table, f"{root}/checkpoint", REPLAY)
+    table.compact()
+    _await(upserts)
+    table.compact()
+    return table.cells().select(*CELL.fieldNames())
+
+
 def detect_and_index(spark: SparkSession, tables_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
     """Indexed documents of statuses tracking ``terms`` with their detected language."""
     root = run_dir(spark, "detect")

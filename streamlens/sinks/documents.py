@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.sinks.compaction import CompactedWrites
 from streamlens.sinks.deletions import Deletions
 from streamlens.sinks.storage import has_data, path_exists
 
@@ -31,6 +32,7 @@ class DocumentIndex:
         self.path = path
         self.fmt = fmt
         self.options = dict(options or {})
+        self.writes = CompactedWrites(spark, path, path + "/_snapshots", _STORED, "batch_id")
         self.deletions = Deletions(spark, path + "/_deleted_statuses")
 
     def create_if_absent(self, writer: str | None = None) -> None:
@@ -61,9 +63,13 @@ class DocumentIndex:
 
     def read(self) -> DataFrame:
         """One row per doc_id: of the job that joined last, the version that arrived last."""
-        if not has_data(self.spark, self.path):
-            return self.spark.createDataFrame([], "doc_id string, json string")
-        stored = self.spark.read.schema(_STORED).option("basePath", self.path).parquet(self.path + "/writer=*/batch_id=*")
+        return self._latest(self.writes.rows(), ["doc_id"]).select("doc_id", "json")
+
+    def _latest(self, stored: DataFrame, keys: list[str]) -> DataFrame:
         placed = self.deletions.remaining(stored).join(self._writers(), F.col("writer") == F.col("name"), "left")
         order = F.struct("place", *_ARRIVAL, "batch_id", "writer")
-        return placed.groupBy("doc_id").agg(F.max_by("json", order).alias("json")).select("doc_id", "json")
+        return placed.groupBy(*keys).agg(F.max_by(F.struct(*stored.columns), order).alias("d")).select("d.*")
+
+    def compact(self, per_status: bool = False) -> None:
+        """Keep the current version of each document only (of each status with ``per_status``), while jobs go on writing."""
+        self.writes.compact(lambda stored: self._latest(stored, ["doc_id", *(["status_id"] if per_status else [])]))

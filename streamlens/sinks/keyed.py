@@ -13,25 +13,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.documents import PERSONAL_FAMILY, POST_FAMILY
 from streamlens.schemas import CELL, CELL_COORDINATES
+from streamlens.sinks.compaction import CompactedWrites
 from streamlens.sinks.deletions import Deletions
-from streamlens.sinks.storage import has_data, path_exists
+from streamlens.sinks.storage import path_exists
 
 _CELL_COLUMNS = [f.name for f in CELL.fields]
 _ORDER_COLUMNS = ["topic", "partition_id", "msg_offset"]
 _STORED = "row_key string, family string, qualifier string, cell_value string, version_ts timestamp, topic string, partition_id int, msg_offset bigint, status_id bigint, writer string, write_seq bigint"
 
 
+def _newest() -> Column:
+    """Order of a cell's versions: those of jobs after the content the table was created with."""
+    return F.struct(F.col("write_seq") > 0, "version_ts", *_ORDER_COLUMNS)
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str,
                  families: Sequence[str] = (PERSONAL_FAMILY, POST_FAMILY)):
         self.spark = spark
         self.path = path
         self.families = list(families)
+        self.writes = CompactedWrites(spark, path + "/cells", path + "/_snapshots", _STORED, "write_seq")
         self.deletions = Deletions(spark, path + "/_deleted_statuses")
 
     def exists(self) -> bool:
@@ -63,15 +70,24 @@ class KeyedTable:
 
     def cells(self) -> DataFrame:
         """All versions of all cells, without those that deleted statuses wrote."""
-        if not has_data(self.spark, self.path + "/cells"):
-            return self.spark.createDataFrame([], _STORED)
-        stored = self.spark.read.schema(_STORED).option("basePath", self.path + "/cells").parquet(self.path + "/cells/writer=*/write_seq=*")
-        return self.deletions.remaining(stored)
+        return self.deletions.remaining(self.writes.rows())
+
+    def compact(self, per_status: bool = False) -> None:
+        """Keep the current version of each cell only, while jobs go on writing.
+
+        With ``per_status`` every status keeps its version, which tables that honour delete
+        notices need: without the latest status the one before it counts again.
+        """
+        keys = [*CELL_COORDINATES, *(["status_id"] if per_status else [])]
+
+        def merge(cells: DataFrame) -> DataFrame:
+            return self.deletions.remaining(cells).groupBy(*keys).agg(F.max_by(F.struct(*cells.columns), _newest()).alias("c")).select("c.*")
+
+        self.writes.compact(merge)
 
     def current(self) -> DataFrame:
         """Latest cell per coordinate, with source = existing (write 0) or new."""
-        order = F.struct(F.col("write_seq") > 0, "version_ts", *_ORDER_COLUMNS)
         return (self.cells().groupBy(*CELL_COORDINATES)
-                .agg(F.max_by(F.struct("cell_value", "version_ts", "write_seq"), order).alias("c"))
+                .agg(F.max_by(F.struct("cell_value", "version_ts", "write_seq"), _newest()).alias("c"))
                 .select(*CELL_COORDINATES, "c.cell_value", "c.version_ts",
                         F.when(F.col("c.write_seq") == 0, "existing").otherwise("new").alias("source")))
