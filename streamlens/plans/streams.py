@@ -180,14 +180,10 @@ def android_hashtag_batch_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def dedupe_statuses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First arrival and copies per status id, from the stream's checkpointed state."""
+    """First arrival and copies per status id, added up over the stream's batches."""
     root = run_dir(spark, "dedupe")
     _await(jobs.start_status_dedupe(message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", REPLAY))
-    out = spark.read.option("basePath", f"{root}/out").parquet(f"{root}/out/batch_id=*")
-    return (out.groupBy("status_id")
-            .agg(F.max_by(F.struct("topic", "partition_id", "msg_offset", "received_at", "n_copies"),
-                          F.col("batch_id")).alias("s"))
-            .select("status_id", "s.*"))
+    return jobs.unique_statuses(spark, f"{root}/out")
 
 
 def message_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

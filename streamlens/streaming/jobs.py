@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,12 +24,15 @@ from streamlens.schemas import MESSAGE_COORDINATES, POST_COLUMNS
 from streamlens.sinks.documents import DocumentIndex
 from streamlens.sinks.keyed import KeyedTable
 from streamlens.sinks.topics import TopicSink
+from streamlens.streaming.deliveries import first_deliveries
 from streamlens.streaming.sources import unique_stream_messages
 from streamlens.streaming.windows import (
     PublishedCounts, due_at_close, due_at_close_or_next_hour, start_published_counts, with_window,
 )
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
+#: What posts, control notices and rejects are written from.
+ROUTED_COLUMNS = [*POST_COLUMNS, "kind", "reason", "value"]
 
 
 def writer_id(checkpoint: str) -> str:
@@ -46,7 +49,7 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def start_ingest(stream: DataFrame, posts_dir: str, rejects_dir: str, checkpoint: str,
                  trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Route each message once; append posts to ``posts_dir`` and rejects with a reason to ``rejects_dir``."""
-    msgs = unique_stream_messages(stream)
+    msgs = unique_stream_messages(stream, ROUTED_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -71,7 +74,7 @@ def start_fanout(stream: DataFrame, table: KeyedTable, index: DocumentIndex, rej
     """
     table.create_if_absent()
     index.create_if_absent(writer_id(checkpoint))
-    msgs = unique_stream_messages(stream)
+    msgs = unique_stream_messages(stream, ROUTED_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -162,14 +165,15 @@ def start_detect_and_index(stream: DataFrame, model: DataFrame, index: DocumentI
     """
     index.create_if_absent(writer_id(checkpoint))
     weights = language.wide_model(language.weighted_model(model))
-    msgs = unique_stream_messages(stream)
+    # The index keeps one version per document, so a message met again in a later batch changes nothing.
+    msgs = messages.decode_messages(stream, dedupe=False)
     valid = (msgs.filter(F.col("created_at").isNotNull() & F.col("user").isNotNull()
                          & F.col("text").isNotNull() & ~F.col("kind").eqNullSafe("control"))
              .filter(~F.col("reason").eqNullSafe("bad_json") & matches_terms(F.col("text"), terms))
              .select(*MESSAGE_COORDINATES, "received_at", "user", "text", "created_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = messages.unique(batch).persist()
         try:
             labels = language.detect(batch, weights, MESSAGE_COORDINATES, max_chars=max_chars, weighted=True)
             labelled = batch.join(labels, MESSAGE_COORDINATES)
@@ -191,7 +195,9 @@ def _tracked_tags(stream: DataFrame, terms: Sequence[str], excluded: Sequence[st
     tracked = (F.col("kind") == KIND_POST) & matches_terms(F.col("text"), terms)
     # Positions count all tags of the post, so excluded ones are blanked out instead of removed.
     tags = F.transform("tags", lambda tag: F.when(~tag.isin([term.lower() for term in excluded]), tag))
-    return unique_stream_messages(stream).select(*MESSAGE_COORDINATES, "received_at", "created_at", F.when(tracked, tags).alias("tags"))
+    needed = [*MESSAGE_COORDINATES, "received_at", "created_at"]
+    decoded = messages.decode_messages(stream, dedupe=False)
+    return first_deliveries(decoded.select(*needed, F.when(tracked, tags).alias("tags")), [*needed, "tags"])
 
 
 def _tag_occurrences(batch: DataFrame) -> DataFrame:
@@ -227,7 +233,8 @@ def start_corrected_hashtag_windows(stream: DataFrame, counts: PublishedCounts,
 def start_post_histogram(stream: DataFrame, counts: PublishedCounts, checkpoint: str, width: str = "1 hour",
                          lateness: str = "10 minutes", trigger: dict = {"processingTime": "5 seconds"}) -> StreamingQuery:
     """Posts per creation hour and supplied language, late posts dropped."""
-    rows = unique_stream_messages(stream).select("received_at", F.when(F.col("kind") == KIND_POST, F.col("created_at")).alias("created_at"), "language")
+    rows = unique_stream_messages(stream, ["received_at", "kind", "created_at", "language"]).select(
+        "received_at", F.when(F.col("kind") == KIND_POST, F.col("created_at")).alias("created_at"), "language")
 
     def occurrences(batch: DataFrame) -> DataFrame:
         return with_window(batch.filter("created_at is not null"), "created_at", width).withColumn("due_at", due_at_close(lateness))
@@ -255,24 +262,28 @@ def start_arrival_batches(stream: DataFrame, counts: PublishedCounts, checkpoint
 
 def start_status_dedupe(stream: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
-    """First arrival and copy count per status id, kept in checkpointed state.
+    """First arrival and copy count per status id, batch by batch; ``unique_statuses`` adds the batches up.
 
-    The state holds one entry per status id seen; each batch writes the
-    entries it changed, and reading keeps the latest write per id, so a
-    restart never duplicates a status.
+    A batch writes one row per status id that it holds, in its own folder, so a restart never
+    counts a copy twice and nothing is remembered per status.
     """
-    p = messages.posts(unique_stream_messages(stream)).filter(F.col("status_id").isNotNull())
-    agg = p.groupBy("status_id").agg(
-        F.min(F.struct("received_at", "topic", "partition_id", "msg_offset")).alias("first"),
-        F.count(F.lit(1)).alias("n_copies"))
+    posts = messages.posts(unique_stream_messages(stream, [*POST_COLUMNS, "kind"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch.select("status_id", "first.*", "n_copies"), out_dir, batch_id)
+        _overwrite_batch(messages.first_arrivals(batch), out_dir, batch_id)
 
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return (posts.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**trigger).start())
 
 
+def unique_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """First arrival and number of copies of every status that ``start_status_dedupe`` has written."""
+    order = F.struct("received_at", "topic", "partition_id", "msg_offset")
+    return (spark.read.parquet(f"{out_dir}/batch_id=*").groupBy("status_id")
+            .agg(F.min(order).alias("first"), F.sum("n_copies").alias("n_copies"))
+            .select("status_id", "first.topic", "first.partition_id", "first.msg_offset", "first.received_at", "n_copies"))
+
+
 def start_first_arrivals(stream: DataFrame, out_dir: str, checkpoint: str,
                          trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Pass on each status in the batch that brings its first copy, and never again.
@@ -301,8 +312,7 @@ def start_first_arrivals(stream: DataFrame, out_dir: str, checkpoint: str,
 def start_roundtrip(stream: DataFrame, topics: Sequence[str], sink: TopicSink, checkpoint: str,
                     trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Republish every message of ``topics`` unchanged and unkeyed to the sink's topic."""
-    msgs = stream.filter(F.col("topic").isin(list(topics))).dropDuplicates(MESSAGE_COORDINATES)
-    return sink.start(msgs.select("value"), checkpoint, trigger)
+    return sink.start(first_deliveries(stream.filter(F.col("topic").isin(list(topics))), ["value"]), checkpoint, trigger)
 
 
 def start_relay(stream: DataFrame, terms: Sequence[str], sink: TopicSink, checkpoint: str,
@@ -313,9 +323,9 @@ def start_relay(stream: DataFrame, terms: Sequence[str], sink: TopicSink, checkp
     per-trigger bound (``maxOffsetsPerTrigger`` on Kafka, ``maxFilesPerTrigger``
     on landed files).
     """
-    msgs = stream.dropDuplicates(MESSAGE_COORDINATES)
     status = decode_status(F.col("value"))
-    qualifying = (msgs.select("value", status.alias("s"))
+    # Only what is relayed has to be remembered.
+    qualifying = (stream.select(*MESSAGE_COORDINATES, "value", status.alias("s"))
                   .filter(is_json_object(F.col("value"), F.col("s"))
                           & matches_terms(string_member(F.col("s"), "text"), terms)))
-    return sink.start(qualifying.select("value"), checkpoint, trigger)
+    return sink.start(first_deliveries(qualifying.drop("s"), ["value"]), checkpoint, trigger)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.messages import CONTROL_MEMBER
+from streamlens.functions.messages import CONTROL_MEMBER, KIND_POST
 from streamlens.operators.messages import decode_messages
-from streamlens.schemas import MESSAGE_COORDINATES, RAW_MESSAGE
+from streamlens.schemas import RAW_MESSAGE
 from streamlens.sources.tables import kafka_records
+from streamlens.streaming.deliveries import first_deliveries
 
 
 def landed_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,10 +34,12 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: Se
     return kafka_records(reader.load())
 
 
-def unique_stream_messages(stream: DataFrame, control: str = CONTROL_MEMBER) -> DataFrame:
-    """Decoded messages, each (topic, partition_id, msg_offset) once.
+def unique_stream_messages(stream: DataFrame, columns: Sequence[str], control: str = CONTROL_MEMBER) -> DataFrame:
+    """The named ``columns`` of decoded messages, each (topic, partition_id, msg_offset) once.
 
-    The coordinates seen are kept in checkpointed state for good: a message is never
-    discarded for arriving late or out of order, however the files land.
+    The offsets seen stay in checkpointed state for good, as a bit each: a message is never
+    discarded for arriving late or out of order, however the files land. ``value`` is null for
+    posts, whose fields are decoded.
     """
-    return decode_messages(stream, control, dedupe=False).dropDuplicates(MESSAGE_COORDINATES)
+    decoded = decode_messages(stream, control, dedupe=False)
+    return first_deliveries(decoded.withColumn("value", F.when(F.col("kind") != KIND_POST, F.col("value"))), columns)
