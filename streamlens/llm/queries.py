@@ -87,7 +87,7 @@ PERSONAL = {
 def token_counts_after_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document before and after personal data is masked."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_edits.recount(docs, token_edits.masks(PERSONAL), tokenizer_file("word_bpe_49k.json")).drop("text")
+    return token_edits.recount(docs, token_edits.masks(PERSONAL), tokenizer_file("word_bpe_49k.json")).drop("segments")
 
 
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

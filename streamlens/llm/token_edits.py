@@ -1,7 +1,9 @@
 """Token counts that follow edits without encoding the text again.
 
 A document is cut into segments at white space, and a tree over them holds the characters
-and tokens of every range. An edit encodes only the words it touches, up to the white space
+and tokens of every range. ``segment_table`` encodes every text once and returns the trees as a
+table to be stored; ``edit_segments`` takes that table through a round of edits, and its result
+through the next. An edit encodes only the words it touches, up to the white space
 around them, and corrects the sums on the way to the root.
 """
 
@@ -11,9 +13,10 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.tables import written
 from streamlens.llm.token_files import word_encoder
 
 #: Least characters of a segment.
@@ -21,6 +24,11 @@ SEGMENT = 512
 _BREAK = re.compile(r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
 _SPACES = " \t\n\x0b\x0c\r"
 
+#: A stored tree: its segments, and the characters and tokens below every node.
+TREE = "struct<texts:array<string>,chars:array<bigint>,tokens:array<bigint>>"
+_TREE = pa.struct([("texts", pa.list_(pa.string())), ("chars", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64()))])
+_COUNTS = ("n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded")
+
 #: Start, end (in characters of the original text) and new text.
 Edit = tuple[int, int, str]
 
@@ -48,6 +56,17 @@ class TokenTree:
             self.tokens[node] = self.tokens[2 * node] + self.tokens[2 * node + 1]
         self.encoded_chars = 0
 
+    @classmethod
+    def stored(cls, tree: dict[str, list], count: Callable[[str], int]) -> TokenTree:
+        """The tree that ``state`` gave; nothing is encoded."""
+        self = cls.__new__(cls)
+        self.count, self.encoded_chars, self.leaves = count, 0, len(tree["texts"])
+        self.segments, self.chars, self.tokens = tree["texts"], tree["chars"], tree["tokens"]
+        return self
+
+    def state(self) -> dict[str, list]:
+        return {"texts": self.segments, "chars": self.chars, "tokens": self.tokens}
+
     def _find(self, place: int) -> tuple[int, int]:
         """Segment that holds the character at ``place``, and where in it; the end of the text is in the last."""
         node = 1
@@ -99,36 +118,67 @@ def masks(patterns: dict[str, str]) -> Callable[[str], list[Edit]]:
     return edits
 
 
-def recount(docs: DataFrame, edits_of: Callable[[str], list[Edit]], tokenizer_file: str, *, text_col: str = "text") -> DataFrame:
-    """Add the token counts of each text before and after its edits.
+def segment_table(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text") -> DataFrame:
+    """Each text encoded once, as a tree of counted segments in the column ``segments``, which replaces the text.
+
+    The tokenizer must drop white space and never merge across it. A null text is empty and has
+    no tokens. All rows and other columns stay; a column named ``segments`` is replaced.
+    """
+    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "segments")), F.col(text_col).cast("string").alias("segments"))
+    schema = rows.withColumn("segments", F.lit(None).cast(TREE)).schema
+
+    def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = _counter(tokenizer_file)
+        for batch in batches:
+            trees = [TokenTree(text.as_py() or "", count).state() for text in batch.column("segments")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(trees, _TREE)], names=batch.schema.names)
 
-    New columns: ``n_tokens``, ``n_edits``, ``n_tokens_edited`` and ``n_chars_encoded`` (the
+    return rows.mapInArrow(segmented, schema)
+
+
+def edit_segments(table: DataFrame, edits_of: Callable[[str], list[Edit]], tokenizer_file: str) -> DataFrame:
+    """Apply a round of edits to a segment table, encoding only what they touch.
+
+    The result is a segment table again, ready for the next round, with the counts of this one:
+    ``n_tokens`` before the edits, ``n_edits``, ``n_tokens_edited`` and ``n_chars_encoded`` (the
     characters that the edits had encoded). ``edits_of`` gives the edits of a text in any
-    order; one that begins before the end of an earlier one is left out. The tokenizer must
-    drop white space and never merge across it. A null text is empty and has no tokens. All
-    rows and other columns stay; columns with the names of the new ones are replaced.
+    order; one that begins before the end of an earlier one is left out. All rows and other
+    columns stay; those with the names of the counts are replaced.
     """
-    names = ["n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"]
-    kept = docs.drop(*names)
-    schema = kept.select("*", *(F.lit(0).cast("bigint").alias(n) for n in names)).schema
+    rows = table.select(*(F.col(f"`{c}`") for c in table.columns if c not in (*_COUNTS, "segments")), "segments")
+    schema = rows.select("*", *(F.lit(0).cast("bigint").alias(n) for n in _COUNTS)).schema
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+    def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = _counter(tokenizer_file)
         for batch in batches:
-            rows = [_counts(value.as_py() or "", edits_of, lambda text: len(encoder.encode(text))) for value in batch.column(text_col)]
-            new = [pa.array(values, pa.int64()) for values in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * len(names)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *names])
+            trees, counts = [], []
+            for stored in batch.column("segments"):
+                tree = TokenTree.stored(stored.as_py(), count)
+                before, chosen = tree.tokens[1], separate(edits_of(tree.text()))
+                for start, end, new in reversed(chosen):
+                    tree.edit(start, end, new)
+                trees.append(tree.state())
+                counts.append((before, len(chosen), tree.tokens[1], tree.encoded_chars))
+            new = [pa.array([row[i] for row in counts], pa.int64()) for i in range(len(_COUNTS))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(trees, _TREE), *new], names=[*batch.schema.names, *_COUNTS])
+
+    return rows.mapInArrow(edited, schema)
 
-    return kept.mapInArrow(counted, schema)
+
+def segments_text() -> Column:
+    """The text that a row of a segment table stands for."""
+    return F.array_join("segments.texts", "")
+
+
+def recount(docs: DataFrame, edits_of: Callable[[str], list[Edit]], tokenizer_file: str, *, text_col: str = "text") -> DataFrame:
+    """Store the segment table of ``docs`` and apply one round of edits to it (see ``edit_segments``)."""
+    table = written(docs.sparkSession, segment_table(docs, tokenizer_file, text_col=text_col), "segments")
+    return edit_segments(table, edits_of, tokenizer_file)
 
 
-def _counts(text: str, edits_of: Callable[[str], list[Edit]], count: Callable[[str], int]) -> tuple[int, int, int, int]:
-    tree = TokenTree(text, count)
-    before = tree.tokens[1]
-    chosen = separate(edits_of(text))
-    for start, end, new in reversed(chosen):
-        tree.edit(start, end, new)
-    return before, len(chosen), tree.tokens[1], tree.encoded_chars
+def _counter(tokenizer_file: str) -> Callable[[str], int]:
+    encoder = word_encoder(tokenizer_file)
+    return lambda text: len(encoder.encode(text))
 
 
 def separate(edits: list[Edit]) -> list[Edit]:

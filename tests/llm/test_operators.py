@@ -171,6 +171,18 @@ def test_recount_handles_odd_rows(docs, rows, tokenizer):
     assert {i: r.n_tokens_edited for i, r in found.items()} == {i: r.n_tokens for i, r in again.items()}
 
 
+def test_a_second_round_of_edits_encodes_only_what_it_touches(docs, tokenizer):
+    first = token_edits.recount(docs.withColumn("n_edits", F.lit("clash")), token_edits.masks({"greek": "alpha|béta"}), tokenizer)
+    second = token_edits.edit_segments(first, lambda text: [(0, 0, "new ")] if text else [], tokenizer)
+    found = by_id(second.withColumn("now", token_edits.segments_text()))
+    texts = {i: r.now for i, r in by_id(docs.withColumn("now", F.regexp_replace(F.coalesce("text", F.lit("")), "alpha|béta", "[greek]"))).items()}
+    whole = by_id(token_edits.segment_table(second.withColumn("text", token_edits.segments_text()), tokenizer))
+    assert {i: r.now for i, r in found.items()} == {i: text and "new " + text for i, text in texts.items()}
+    assert {i: r.n_tokens_edited for i, r in found.items()} == {i: r.segments.tokens[1] for i, r in whole.items()}
+    longest_word = max(len(word) for text in texts.values() for word in [*text.split(), ""])
+    assert all(r.n_chars_encoded <= 2 * longest_word + 4 for r in found.values())
+
+
 def test_chats_of_all_layouts_read_back(spark):
     said = "a </turn>\n<turn user>\nb <\\turn \\"  # made up to look like the template's own marks
     by_turn = spark.createDataFrame([(1, 1, "assistant", said), (1, 0, "user", None), (2, 0, None, "x")], "conv_id int, turn int, role string, text string")
