@@ -75,8 +75,9 @@ def plan_mix(
     """Decide which words of which document the mix takes, and where they go.
 
     Returns the documents (``doc_id, source, text_hash, size, source_size, target, row_no``)
-    and the pieces taken from them (``row_no, shard, slot, pass, first_word, n_words``; the
-    first word counts from 0 within the document). A block is never taken more than
+    and the shards of the mix, written as lists of the pieces to take from them (``row_no, shard,
+    slot, pass, first_word, n_words``; the first word counts from 0 within the document). Every shard
+    stands in one file, in the order of its slots. A block is never taken more than
     ``max_passes`` times, rounded up. A null or empty text has no words and gives no piece; a null source is a
     source of its own and comes last. Repeated rows are documents of their own. An empty
     table gives empty results. Other columns are not read.
@@ -119,7 +120,8 @@ def plan_mix(
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = pieces.withColumns({"first_word": first - F.col("start"), "n_words": end - first}).drop("start", "size")
     taken = pieces.join(_slots(sources, shard_blocks, seed).hint("merge"), ["source_no", "block"]).select("row_no", "shard", "slot", "pass", "first_word", "n_words")
-    return numbered.select("doc_id", "source", "text_hash", "size", "source_size", "target", "row_no"), taken
+    shards = written(spark, taken.repartition("shard").sortWithinPartitions("shard", "slot", "row_no"), "mix-shards")
+    return numbered.select("doc_id", "source", "text_hash", "size", "source_size", "target", "row_no"), shards
 
 
 def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
