@@ -7,11 +7,13 @@ complete, and never more than a bit for each offset.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ from streamlens.schemas import MESSAGE_COORDINATES
 BLOCK_BITS = 12
 _PLACE = "_place"
 
+# Stream jobs send this code along, so executors need no copy of the library.
+register_pickle_by_value(sys.modules[__name__])
+
 
 def new_places(places: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Whether each place is met for the first time; marks all of them as ``seen``."""
