@@ -29,6 +29,8 @@ ROUNDTRIP_TOPICS = ("status_stream", "status_backfill")
 COPY_TOPIC = "status_copy"
 RELAY_TERMS = ("a",)
 RELAY_TOPIC = "tracked_statuses"
+#: Most that the relay reads per trigger. A bound on files would make many small ones as slow as large ones.
+RELAY_BYTES = 256 << 20
 
 
 def landed_glob(tables_dir: str, name: str) -> str:
@@ -37,9 +39,9 @@ def landed_glob(tables_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     prepare(spark)
-    return landed_message_stream(spark, landed_glob(tables_dir, "raw_messages"), max_files_per_trigger)
+    return landed_message_stream(spark, landed_glob(tables_dir, "raw_messages"), max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def _await(queries) -> None:
@@ -199,6 +201,6 @@ def relay_tracked_messages(spark: SparkSession, tables_dir: str, terms: Sequence
     """Values relayed to the outgoing topic for statuses matching ``terms``."""
     root = run_dir(spark, "relay")
     sink = TopicSink(RELAY_TOPIC, path=f"{root}/topic")
-    _await(jobs.start_relay(message_stream(spark, tables_dir, max_files_per_trigger=1), terms, sink,
+    _await(jobs.start_relay(message_stream(spark, tables_dir, max_bytes_per_trigger=RELAY_BYTES), terms, sink,
                             f"{root}/checkpoint", REPLAY))
     return sink.read(spark).select("value")

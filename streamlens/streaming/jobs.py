@@ -320,7 +320,7 @@ def start_relay(stream: DataFrame, terms: Sequence[str], sink: TopicSink, checkp
     """Relay raw statuses whose text matches ``terms`` unchanged to the sink's topic.
 
     The pace is set by the trigger period together with the source's
-    per-trigger bound (``maxOffsetsPerTrigger`` on Kafka, ``maxFilesPerTrigger``
+    per-trigger bound (``maxOffsetsPerTrigger`` on Kafka, ``maxBytesPerTrigger``
     on landed files).
     """
     status = decode_status(F.col("value"))

@@ -14,11 +14,17 @@ from streamlens.sources.tables import kafka_records
 from streamlens.streaming.deliveries import first_deliveries
 
 
-def landed_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw messages landing as Parquet files under ``path`` (a folder or glob)."""
+def landed_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                          max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Raw messages landing as Parquet files under ``path`` (a folder or glob).
+
+    A trigger takes whole files, as many as either bound allows and at least one. Only one bound can be set.
+    """
     reader = spark.readStream.schema(RAW_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

@@ -91,6 +91,19 @@ def test_relay_keeps_statuses_matching_the_term(spark, tables_dir):
     assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in want.select("value").collect())
 
 
+def test_relay_is_bounded_by_bytes_and_not_by_files(spark, tmp_path, monkeypatch):
+    # Statuses made up for the test, one file each.
+    rows = [("s", 0, i, "2026-03-02 00:00:00", None, f'{{"text": "a {i}"}}') for i in range(4)]
+    frame = spark.createDataFrame(rows, "topic string, partition_id int, msg_offset bigint, received_at string, msg_key string, value string")
+    frame.withColumn("received_at", F.col("received_at").cast("timestamp")).repartitionByRange(4, "msg_offset").write.parquet(f"{tmp_path}/raw_messages.parquet")
+    batches = []
+    monkeypatch.setattr(streams, "_await", lambda query: (query.awaitTermination(), batches.append(sum(p.numInputRows > 0 for p in query.recentProgress))))
+    for most in (streams.RELAY_BYTES, 1):
+        monkeypatch.setattr(streams, "RELAY_BYTES", most)
+        assert _rows(streams.relay_tracked_messages(spark, str(tmp_path))) == sorted((r[-1],) for r in rows)
+    assert batches == [1, 4]
+
+
 def test_detect_and_index_labels_tracked_statuses(spark, tables_dir):
     got = streams.detect_and_index(spark, tables_dir)
     posts = batch.track_filter(spark, tables_dir, ["#election"])
