@@ -59,17 +59,18 @@ def influence(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     nodes an equal share, which only scales the result, so the passes leave that share out
     and the end divides by the sum. Each pass adds what arrives over walks one link longer. From
     the largest and smallest ratio of two such steps follows how much all later ones
-    can add; the passes end when that is known closely enough.
+    can add; the passes end when that is known closely enough. Joins are sort-merge joins, since
+    broadcasts would send the ranks through the driver in every pass.
     """
     checkpoint_root(nodes.sparkSession)
     shares = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    links = links.join(shares, "src").checkpoint()
+    links = links.join(shares.hint("merge"), "src").checkpoint()
     ranks = nodes.select("node", F.lit(1.0).alias("value"), F.lit(1.0).alias("step")).checkpoint()
     while True:
-        passed = (links.join(ranks.filter("step > 0").select(F.col("node").alias("src"), "step"), "src")
+        passed = (links.join(ranks.filter("step > 0").select(F.col("node").alias("src"), "step").hint("merge"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("step")).alias("next")))
         step = F.coalesce("next", F.lit(0.0))
-        ranks = ranks.join(passed, "node", "left").select(
+        ranks = ranks.join(passed.hint("merge"), "node", "left").select(
             "node", (F.col("value") + step).alias("value"), step.alias("step"),
             F.when(F.col("step") > 0, step / F.col("step")).alias("ratio")).checkpoint()
         low, high, largest, weight = ranks.agg(F.min("ratio"), F.max("ratio"), F.max("step"), F.max(F.col("step") / F.col("value"))).first()

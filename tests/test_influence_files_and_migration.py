@@ -171,6 +171,22 @@ def test_lines_of_several_files_are_numbered_in_order(spark, tmp_path):
     assert [tuple(r) for r in read_numbered_lines(spark, f"{tmp_path}/out").orderBy("line_no").collect()] == list(enumerate(lines, 1))
 
 
+def test_ranks_are_never_broadcast(spark, monkeypatch):
+    plans, frames = [], type(spark.range(1))
+    checkpoint = frames.checkpoint
+
+    def recorded(frame, *args, **kwargs):
+        result = checkpoint(frame, *args, **kwargs)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    links = spark.createDataFrame(sorted(random_links(3, 20, 60)), "src string, dst string")
+    nodes = links.selectExpr("explode(array(src, dst)) as node").distinct()
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    assert graph.influence(nodes, links).count() == nodes.count()
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_every_account_of_the_stream_has_influence(spark, data_root):
     found = batch.mention_influence(spark, os.path.join(data_root, "sf0.001")).collect()
     assert len({r.screen_name for r in found}) == len(found) > 0
