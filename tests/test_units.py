@@ -188,6 +188,14 @@ def _detect_python(text, model):
     return best
 
 
+def test_detection_sums_grams_without_sorting_them(spark):
+    texts = spark.createDataFrame([(1, "ab", "x"), (2, "", "y"), (3, None, None)], "id int, text string, supplied string")
+    model = spark.createDataFrame([("en", "a", 1, 2), ("en", " ab", 1, 1), ("fr", "b ", 1, 3)], "lang string, gram string, freq bigint, total bigint")
+    found = language.detect(texts, model, ["id"], keep=["supplied"])
+    assert [(r.id, r.language, r.supplied) for r in found.orderBy("id").collect()] == [(1, "en", "x"), (2, "und", "y"), (3, "und", None)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profile_detection_matches_brute_force(spark):
     prepare(spark)
     prof = spark.createDataFrame([(p,) for p in PROFILES], "value string")
