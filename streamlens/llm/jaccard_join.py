@@ -6,7 +6,9 @@ meet. Within a block an R-tree over group counts finds the pairs worth comparing
 of coordinate minima bounds their overlap. Survivors are compared on their whole texts.
 
 A large block is first tried against one member, and the sets linked so far count as one;
-the R-tree then looks only for links between different ones. No block lists all its pairs.
+the R-tree then looks only for links between different ones. It first gives each set its most
+promising partner where there are many, and then, with those linked too, the pairs that are left. A pair that
+shares several blocks is found in one of them.
 """
 
 from __future__ import annotations
@@ -129,9 +131,9 @@ class CountTree:
         rows = rows[np.argsort(own[:, widest], kind="stable")]
         return self._cut(rows[: len(rows) // 2]) + self._cut(rows[len(rows) // 2 :])
 
-    def search(self, counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, point) with different labels whose summed minima allow the similarity."""
-        queries, found = [], []
+    def search(self, counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs (query, point) with different labels whose summed minima allow the similarity, and these as shares of both sizes."""
+        queries, found, shares = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
         for leaf, top, least, only in zip(self.leaves, self.tops, self.least, self.only, strict=True):
             alive = may_be_similar(summed_minima(counts, top[None])[:, 0], sizes, least, self.percent)
             if only is not None:
@@ -144,7 +146,8 @@ class CountTree:
             q, p = np.nonzero(alive)
             queries.append(rows[q])
             found.append(leaf[p])
-        return (np.concatenate(queries), np.concatenate(found)) if queries else (np.zeros(0, int), np.zeros(0, int))
+            shares.append(minima[q, p] / (sizes[rows[q]] + self.sizes[leaf[p]]))
+        return np.concatenate(queries), np.concatenate(found), np.concatenate(shares)
 
 
 def may_be_similar(overlap, size, other, percent: int):
@@ -179,8 +182,25 @@ def similar_documents(
 
     tried = written(spark, _surviving(members.where("set_id != pivot").select("set_id", F.col("pivot").alias("other")).distinct(), shapes, percent), "shingle-pivots")
     links = written(spark, _verified(tried, texts, width, percent), "shingle-links")
-    labels = _labels(links)
+    for nearest in (True, False):
+        tiles = _open_tiles(members, _labels(links), shapes)
+        found = written(spark, tiles.mapInArrow(_tree_pairs(percent, nearest), "set_id bigint, other bigint, unfinished bigint"), "shingle-pairs")
+        others = found.select("set_id", "other").join(tried, ["set_id", "other"], "left_anti")
+        links = links.union(written(spark, _verified(others, texts, width, percent), "shingle-links"))
+        tried = tried.union(others)
+        members = members.join(found.select(F.col("unfinished").alias("key")).distinct(), "key", "left_semi")
+
+    named = sets.join(_labels(links), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    names = named.groupBy("label").agg(F.min("first_doc").alias("component_id"))
+    components = named.join(names, "label").select("set_id", "component_id")
+    return features.join(components, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
+
+def _open_tiles(members: DataFrame, labels: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Members of the blocks that hold several labels, for each pair of tiles together.
+
+    ``keys`` lists such blocks of a set that come before this one: a pair is found in the first block that both are in.
+    """
     labelled = members.drop("pivot").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     # Similar texts share many groups, so most blocks have the members of another: one of these is enough.
     alike = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"sum_{i}") for i in range(2)]
@@ -192,25 +212,19 @@ def similar_documents(
         .agg(F.min("key").alias("key"))
         .select("key", "size")
     )
+    opened = written(members.sparkSession, labelled.join(open_blocks, "key"), "shingle-open")
+    shapes = shapes.join(opened.groupBy("set_id").agg(F.collect_list("key").alias("keys")), "set_id")
     tiles = F.ceil(F.col("size") / TILE)
     tile = F.pmod(F.xxhash64("set_id"), tiles)
-    tiled = (
-        labelled.join(open_blocks, "key")
-        .withColumns({"tiles": tiles, "tile": tile})
+    return (
+        opened.withColumns({"tiles": tiles, "tile": tile})
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("key", F.least("tile", "with").alias("left"), F.greatest("tile", "with").alias("right"), "tile", "set_id", "label")
         .join(shapes, "set_id")
+        .withColumn("keys", F.filter("keys", lambda k: k < F.col("key")))
         .repartition("key", "left", "right")
         .sortWithinPartitions("key", "left", "right")
     )
-    others = tiled.mapInArrow(_tree_pairs(percent), "set_id bigint, other bigint").distinct().join(tried, ["set_id", "other"], "left_anti")
-    others = written(spark, others, "shingle-pairs")
-    more = written(spark, _verified(others, texts, width, percent), "shingle-links")
-
-    named = sets.join(_labels(links.union(more)), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    names = named.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    components = named.join(names, "label").select("set_id", "component_id")
-    return features.join(components, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 _FEATURES = "doc_id bigint, n_shingles bigint, set_id bigint"
@@ -338,22 +352,32 @@ def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links, "set_id", "other").select(F.col("node").alias("set_id"), F.col("cluster").alias("label"))
 
 
-def _tree_pairs(percent: int):
-    columns = ("tile", "set_id", "label", "n_shingles", "point")
+def _tree_pairs(percent: int, nearest: bool):
+    """Pairs that may be similar, each from one block; with ``nearest`` at most the best one of each set in a tile.
+
+    Where that leaves out pairs, ``unfinished`` names the block.
+    """
+    columns = ("tile", "set_id", "label", "n_shingles")
 
     def pairs_of(block: pa.Table, diagonal: bool) -> pa.RecordBatch:
-        tile, ids, labels, sizes = (block.column(c).to_numpy() for c in columns[:4])
+        tile, ids, labels, sizes = (block.column(c).to_numpy() for c in columns)
         counts = points(block.column("point").to_pylist())
         one = np.flatnonzero(tile == tile[0])
         two = one if diagonal else np.flatnonzero(tile != tile[0])
         tree = CountTree(counts[one], sizes[one], labels[one], percent)
-        q, p = tree.search(counts[two], sizes[two], labels[two])
-        a, b = ids[two[q]], ids[one[p]]
-        first, second = np.maximum(a, b), np.minimum(a, b)
-        if diagonal:
-            keep = a > b
-            first, second = first[keep], second[keep]
-        return pa.RecordBatch.from_arrays([pa.array(first), pa.array(second)], names=["set_id", "other"])
+        q, p, shares = tree.search(counts[two], sizes[two], labels[two])
+        q, p = two[q], one[p]
+        key = block.column("key")[0].as_py()
+        earlier = list(map(frozenset, block.column("keys").to_pylist())) if len(q) else []
+        here = np.fromiter((earlier[a].isdisjoint(earlier[b]) for a, b in zip(q.tolist(), p.tolist(), strict=True)), bool, len(q))
+        keep = np.flatnonzero(here & (ids[q] > ids[p]) if diagonal else here)
+        met = len(keep)
+        if nearest and met > len(ids):
+            keep = keep[np.argsort(-shares[keep], kind="stable")]
+            keep = keep[np.union1d(*(np.unique(ends[keep], return_index=True)[1] for ends in (q, p)))]
+        a, b = ids[q[keep]], ids[p[keep]]
+        unfinished = pa.array([key if len(keep) < met else None] * len(keep), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), unfinished], names=["set_id", "other", "unfinished"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

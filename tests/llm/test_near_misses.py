@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+from streamlens.llm import jaccard_join
 from streamlens.llm.jaccard_join import point, points, shingle_set, similar_documents, summed_minima
 
 
@@ -40,3 +42,25 @@ def test_groups_around_the_threshold_equal_all_pairs(spark):
     assert 0 < links < 5000
     found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), width=3, percent=90)
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
+def crowded_blocks(n_sets, n_blocks):
+    """The same ``n_sets`` sets, each alike and under its own label, in every block."""
+    found = np.arange(1, 200, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rows = [
+        {"key": key, "left": 0, "right": 0, "tile": 0, "set_id": i, "label": i, "n_shingles": len(found), "point": point(found), "keys": list(range(key))}
+        for key in range(n_blocks)
+        for i in range(n_sets)
+    ]
+    return pa.Table.from_pylist(rows).to_batches(max_chunksize=70)
+
+
+def test_a_pair_in_several_blocks_is_found_once():
+    pairs = pa.Table.from_batches(jaccard_join._tree_pairs(90, False)(iter(crowded_blocks(40, 5)))).to_pylist()
+    assert sorted((r["set_id"], r["other"]) for r in pairs) == [(a, b) for a in range(40) for b in range(a)]
+
+
+def test_a_crowded_block_gives_each_set_one_partner_first():
+    pairs = pa.Table.from_batches(jaccard_join._tree_pairs(90, True)(iter(crowded_blocks(100, 3)))).to_pylist()
+    assert {i for r in pairs for i in (r["set_id"], r["other"])} == set(range(100))
+    assert len(pairs) <= 200 and {r["unfinished"] for r in pairs} == {0}
