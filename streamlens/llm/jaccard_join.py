@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.tables import written
@@ -33,6 +33,8 @@ COUNTS = 64
 LEAF = 32
 #: Members of a block that one task compares with as many others.
 TILE = 2048
+#: Bits of the filter that texts pass before a shuffle. With more ids than bits, it only lets more texts through.
+FILTER_BITS = 1 << 25
 #: Sizes of one level differ by this factor at most and share one number of groups.
 _LEVEL = 1.5
 
@@ -176,7 +178,8 @@ def similar_documents(
     members = written(spark, members, "shingle-blocks")
     # Written, so that Spark knows how few these are before it shuffles any text to join them.
     in_blocks = written(spark, members.select("set_id").distinct().join(sets, "set_id"), "shingle-members")
-    texts = rows.join(in_blocks, rows.doc_id == in_blocks.first_doc).select("set_id", "text")
+    likely = _likely(rows, in_blocks.select("first_doc"))
+    texts = likely.join(in_blocks, likely.doc_id == in_blocks.first_doc).select("set_id", "text")
     texts = written(spark, texts, "shingle-texts")
     shapes = written(spark, texts.mapInArrow(_points(width), "set_id bigint, n_shingles bigint, point binary").dropDuplicates(["set_id"]), "shingle-points")
 
@@ -196,6 +199,24 @@ def similar_documents(
     return features.join(components, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``, and few others.
+
+    The ids are marked in bitmaps of ``FILTER_BITS`` bits in all, which are small enough to broadcast
+    whatever the number of ids. So texts that nobody asks for are dropped where they are read.
+    """
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    marks = ids.select(F.bitmap_bucket_number(place(ids.columns[0])).alias("bucket"), F.bitmap_bit_position(place(ids.columns[0])).alias("bit"))
+    bitmaps = marks.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    marked = (F.bitmap_bucket_number(place("doc_id")) == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(bitmaps), marked).select(*rows.columns)
+
+
 def _open_tiles(members: DataFrame, labels: DataFrame, shapes: DataFrame) -> DataFrame:
     """Members of the blocks that hold several labels, for each pair of tiles together.
 

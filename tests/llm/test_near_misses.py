@@ -64,3 +64,11 @@ def test_a_crowded_block_gives_each_set_one_partner_first():
     pairs = pa.Table.from_batches(jaccard_join._tree_pairs(90, True)(iter(crowded_blocks(100, 3)))).to_pylist()
     assert {i for r in pairs for i in (r["set_id"], r["other"])} == set(range(100))
     assert len(pairs) <= 200 and {r["unfinished"] for r in pairs} == {0}
+
+
+def test_texts_that_nobody_asks_for_are_dropped_before_a_shuffle(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id as doc_id", "string(id) as text")
+    wanted = rows.where("doc_id % 50 = 0").selectExpr("doc_id as first_doc")
+    kept = {r.doc_id for r in jaccard_join._likely(rows, wanted).collect()}
+    assert {i for i in range(-5000, 5000) if i % 50 == 0} <= kept
+    assert len(kept) < 210
